@@ -1,11 +1,9 @@
 """Exact ranks and interpolated quantiles without gathering a group in one task.
 
-Values are first collapsed to (group, value, count). A range partitioning on
-(group, value) gives every task a contiguous slice of each group's sorted
-values; a running sum inside the slice plus the slice's offset (from a small
-table with one row per group and slice) yields each value's global rank. A
-group holding a third of all rows is then spread over many tasks instead of
-being sorted or buffered by one.
+Values are first collapsed to (group, value, count); ``running.prefix_sums``
+then gives each distinct value its global rank from range slices, so a group
+holding a third of all rows is spread over many tasks instead of being sorted
+or buffered by one. Quantile lookups touch only the rows holding the target ranks.
 """
 
 from __future__ import annotations
@@ -30,25 +28,12 @@ def ranked_values(df: DataFrame, value: str, by: list[str] | None = None,
     Rows with a null value are ignored. The rows of a value occupy 0-based
     ranks start .. start + cnt - 1 in the group's ascending order.
     """
+    from tessera.operators.running import prefix_sums
     by = list(by or [])
-    spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt")))
-    parted = counts.repartitionByRange(slices, *[F.col(c) for c in by], F.col(value)) \
-                   .withColumn("_slice", F.spark_partition_id())
-    w_local = Window.partitionBy("_slice", *by).orderBy(value) \
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("_local", F.sum("cnt").over(w_local) - F.col("cnt"))
-    tot = parted.groupBy(*by, "_slice").agg(F.sum("cnt").alias("_slice_n"))
-    w_off = Window.partitionBy(*by).orderBy("_slice")
-    offsets = tot.select(*by, "_slice",
-                         (F.sum("_slice_n").over(w_off.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                          - F.col("_slice_n")).alias("_offset"),
-                         F.sum("_slice_n").over(w_off.rowsBetween(Window.unboundedPreceding,
-                                                                  Window.unboundedFollowing)).alias("n"))
-    return (null_safe_join(local, offsets, by + ["_slice"])
-            .select(*by, value, "cnt", (F.col("_offset") + F.col("_local")).alias("start"), "n"))
+    run = prefix_sums(counts, value, ["cnt"], by, inclusive=False, slices=slices)
+    return run.select(*by, value, "cnt", F.col("cum_cnt").alias("start"), F.col("tot_cnt").alias("n"))
 
 
 def values_at_ranks(ranked: DataFrame, value: str, targets: DataFrame, by: list[str] | None = None,

@@ -120,12 +120,12 @@ FROM l, e
 """
 
 
-def monthly_buyers_approx_distinct(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def monthly_buyers_approx_distinct(spark: SparkSession, root: str, rsd: float = 0.008) -> DataFrame:
     """Orders and approximate distinct buying persons per purchase month and state.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (0.5% by default,
-    so a 2% error bound holds far beyond 95% confidence) keeps the per-group
-    state fixed-size however many persons a month or state holds.
+    HyperLogLog++ with relative standard deviation ``rsd`` (0.8% by default,
+    so 1.96 rsd stays below the 2% bound) keeps the per-group state
+    fixed-size however many persons a month or state holds.
     """
     t = Tables(spark, root)
     o = (t.purchases.select("customer_id", "order_purchase_timestamp")

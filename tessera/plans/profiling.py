@@ -180,7 +180,7 @@ def _boxcox_grid_loglik(df: DataFrame, x: str, lambdas: list[float]) -> DataFram
     return df.agg(*aggs)
 
 
-def boxcox_lambda(df: DataFrame, x: str, lo: float = -5.0, hi: float = 5.0, tol: float = 1e-5) -> DataFrame:
+def boxcox_lambda(df: DataFrame, x: str, lo: float = -5.0, hi: float = 5.0, tol: float = 5e-5) -> DataFrame:
     """Maximum-likelihood Box-Cox lambda by successively finer grids (one aggregate pass each).
 
     Returns a one-row DataFrame with column ``lambda``.
