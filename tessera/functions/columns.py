@@ -35,6 +35,11 @@ def days_between(start, end) -> Column:
     return (F.unix_micros(F.to_timestamp(col(end))) - F.unix_micros(F.to_timestamp(col(start)))) / F.lit(86400e6)
 
 
+def micros(ts) -> Column:
+    """Microseconds since the epoch of a timestamp with or without time zone (session zone UTC)."""
+    return F.unix_micros(col(ts).cast("timestamp"))
+
+
 def month_start(ts) -> Column:
     return F.trunc(F.to_date(col(ts)), "month")
 

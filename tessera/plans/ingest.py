@@ -119,3 +119,56 @@ SELECT p.order_id, c.customer_unique_id, p.o.s AS order_status, p.o.t AS purchas
 FROM p LEFT JOIN c ON c.customer_id = p.o.c LEFT JOIN l USING (order_id) LEFT JOIN pay USING (order_id)
 LEFT JOIN r USING (order_id)
 """
+
+
+# ---------------------------------------------------------------- incremental upsert of the feature table
+
+def committed_batches(spark: SparkSession, store: str) -> set:
+    """Batch ids recorded as committed in the store (empty for a new store)."""
+    try:
+        return {r[0] for r in spark.read.parquet(f"{store}/_commits").select("batch_id").distinct().collect()}
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return set()
+        raise
+
+
+def merge_order_batch(spark: SparkSession, store: str, batch_id: int, purchases: DataFrame, items: DataFrame,
+                      products: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame,
+                      commit: bool = True) -> None:
+    """Merge one batch of orders into the stored feature table, keyed by order_id.
+
+    The batch carries every row of its orders. Their features are recomputed,
+    and each purchase month touched by the batch (the new months of its
+    orders and the months where those orders were stored before) is rebuilt
+    as (stored rows of other orders) + (recomputed rows) and overwritten as a
+    whole partition. The rebuilt months are checkpointed first, so the write
+    never reads the files it replaces. Reapplying a batch gives the same
+    table; the commit record is written last, after the data.
+    """
+    from tessera.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    fresh = order_features(purchases, items, products, payments, reviews, customers).checkpoint(eager=True)
+    keys = fresh.select("order_id")
+    has_store = bool(committed_batches(spark, store)) or _exists(spark, f"{store}/data")
+    if has_store:
+        current = read_features(spark, f"{store}/data")
+        moved = current.join(keys, "order_id", "left_semi").select("purchase_month")
+        months = fresh.select("purchase_month").union(moved).distinct()
+        keep = current.join(F.broadcast(months), "purchase_month", "left_semi").join(keys, "order_id", "left_anti")
+        rebuilt = keep.unionByName(fresh).checkpoint(eager=True)
+    else:
+        rebuilt = fresh
+    write_features(rebuilt, f"{store}/data")
+    if commit:
+        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(f"{store}/_commits")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return False
+        raise
