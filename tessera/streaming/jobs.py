@@ -191,3 +191,29 @@ def ab_conversion_stream(spark: SparkSession, root: str, out_dir: str | None = N
         F.coalesce("conv", F.lit(0)).alias("conv"))
     from tessera.plans.experiments import daily_arm_counts
     return sequential_z(daily_arm_counts(orders))
+
+
+def daily_order_kpis_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order and cancellation counts over the whole purchases table (the streaming job's target)."""
+    from tessera.sources.tables import read_table
+    return daily_order_kpis(read_table(spark, root, "purchases"))
+
+
+DAILY_ORDER_KPIS_SQL = """
+WITH f AS (SELECT order_id, arg_min(struct_pack(t := order_purchase_timestamp, s := coalesce(order_status, '')),
+                  (order_purchase_timestamp, coalesce(order_status, ''))) AS r
+           FROM purchases WHERE order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY 1),
+d AS (SELECT r.t::DATE AS purchase_date, count(*) AS orders,
+             CAST(sum(CASE WHEN r.s = 'canceled' THEN 1 ELSE 0 END) AS BIGINT) AS canceled FROM f GROUP BY 1)
+SELECT purchase_date, orders, canceled, canceled / orders AS cancel_rate FROM d
+"""
+
+REVIEW_STREAM_DEDUP_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, review_creation_date,
+       review_answer_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id, order_id ORDER BY review_answer_timestamp DESC,
+        review_score DESC, coalesce(length(review_comment_message), -1) DESC, review_comment_message ASC NULLS FIRST,
+        review_comment_title ASC NULLS FIRST, review_creation_date ASC NULLS FIRST) AS rn
+      FROM order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL)
+WHERE rn = 1
+"""
