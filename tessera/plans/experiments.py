@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import stat_udfs as su
 from tessera.functions.columns import md5_int
-from tessera.operators.relational import attach, first_per_key, sample_n
+from tessera.operators.relational import first_per_key, sample_n
 from tessera.operators.running import prefix_sums
 from tessera.operators.timeseries import dense_calendar, week_starting_monday
 from tessera.plans.views import order_dates

@@ -8,7 +8,6 @@ work spreads over keys and no group grows with the number of orders.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pandas as pd
