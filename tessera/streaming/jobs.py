@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.columns import micros
 from tessera.plans.experiments import assign_arm, sequential_z
@@ -85,31 +83,6 @@ def review_stream_dedup(spark: SparkSession, root: str, out_dir: str | None = No
 
 # ---------------------------------------------------------------- daily order KPIs
 
-_ORDER_STATE = "ts_us long, status string"
-_DELTA = "purchase_date date, d_orders bigint, d_canceled bigint"
-
-
-def _order_deltas(key, batches, state):
-    """Per order: keep its earliest (timestamp, status) row; when it moves, emit -1 for the old day and +1 for the new."""
-    best = None
-    for pdf in batches:
-        for ts, status in zip(pdf["order_purchase_timestamp"], pdf["order_status"]):
-            cand = (int(pd.Timestamp(ts).value // 1000), "" if status is None else str(status))
-            if best is None or cand < best:
-                best = cand
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old = (int(state.get[0]), state.get[1])
-        if old <= best:
-            return
-        rows.append((pd.Timestamp(old[0] * 1000).date(), -1, -int(old[1] == "canceled")))
-    state.update(best)
-    rows.append((pd.Timestamp(best[0] * 1000).date(), 1, int(best[1] == "canceled")))
-    yield pd.DataFrame(rows, columns=["purchase_date", "d_orders", "d_canceled"])
-
-
 def daily_order_kpis(purchases: DataFrame) -> DataFrame:
     """Batch form: orders and cancellations per purchase date, each order on the day of its earliest row."""
     p = purchases.filter(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
@@ -122,19 +95,26 @@ def daily_order_kpis(purchases: DataFrame) -> DataFrame:
 
 def daily_order_kpis_stream(spark: SparkSession, root: str, out_dir: str | None = None,
                             source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Daily order and cancellation counts kept current from the order stream; late rows update their day."""
+    """Daily order and cancellation counts kept current from the order stream; late rows update their day.
+
+    The stream keeps each order's earliest (timestamp, status) in operator
+    state; every micro-batch writes the orders whose earliest row changed to
+    its own change-log partition. The daily table counts each order once, on
+    the day of its latest logged earliest row, so a late row moves its order
+    (and the counts) to the right day.
+    """
     out = out_dir or work_dir(spark, "daily_order_kpis_stream")
     src = stream_table(spark, source or root, "purchases", files_per_batch).filter(
-        F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()) \
-        .select("order_id", "order_purchase_timestamp", "order_status")
-    deltas = src.groupBy("order_id").applyInPandasWithState(
-        _order_deltas, _DELTA, _ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.outputMode("append").foreachBatch(
-        lambda df, bid: _write_batch(df, f"{out}/deltas", bid)), f"{out}/_ck_kpis")
-    d = spark.read.parquet(f"{out}/deltas").groupBy("purchase_date").agg(
-        F.sum("d_orders").alias("orders"), F.sum("d_canceled").alias("canceled")).filter(F.col("orders") > 0)
-    return d.select("purchase_date", F.col("orders").cast("bigint"), F.col("canceled").cast("bigint"),
-                    (F.col("canceled") / F.col("orders")).alias("cancel_rate"))
+        F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    first = src.groupBy("order_id").agg(F.min(F.struct(
+        "order_purchase_timestamp", F.coalesce("order_status", F.lit("")).alias("s"))).alias("r")) \
+        .select("order_id", F.col("r.order_purchase_timestamp").alias("ts"), F.col("r.s").alias("status"))
+    _run(first.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: _write_batch(df, f"{out}/orders", bid)), f"{out}/_ck_kpis")
+    orders = _latest(spark, f"{out}/orders", ["order_id"], ["ts", "status"])
+    d = orders.groupBy(F.to_date("ts").alias("purchase_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("status") == "canceled").alias("canceled"))
+    return d.select("purchase_date", "orders", "canceled", (F.col("canceled") / F.col("orders")).alias("cancel_rate"))
 
 
 # ---------------------------------------------------------------- cancellation CUSUM
