@@ -29,15 +29,21 @@ def cohort_retention_ltv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_table(orders: DataFrame, person: str, month: str, value: str) -> DataFrame:
-    """Cohort grid from (person, month, value) rows; see ``cohort_retention_ltv``."""
+    """Cohort grid from (person, month, value) rows; see ``cohort_retention_ltv``.
+
+    Every person orders in their cohort month, so the cohort size is the
+    month-0 cell's distinct count: the order rows are read twice (first month
+    per person, then the cells), not three times.
+    """
     firsts = orders.groupBy(person).agg(F.min(month).alias("cohort_month"))
-    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     cells = (orders.join(firsts, person)
              .withColumn("month_index", (F.months_between(F.col(month), F.col("cohort_month"))).cast("int"))
              .groupBy("cohort_month", "month_index")
              .agg(F.countDistinct(person).alias("customers"), F.sum(value).alias("revenue")))
-    w = Window.partitionBy("cohort_month").orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
-    return (cells.join(F.broadcast(sizes), "cohort_month")
+    cohort = Window.partitionBy("cohort_month")
+    w = cohort.orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.max(F.when(F.col("month_index") == 0, F.col("customers"))).over(cohort)
+    return (cells.withColumn("cohort_size", size)
             .select("cohort_month", "month_index", "customers", "cohort_size",
                     (F.lit(100.0) * F.col("customers") / F.col("cohort_size")).alias("retention_pct"),
                     "revenue",
