@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.arima import additive_decompose, adf_test, fit_arima111, forecast_arima111
 from tessera.operators.timeseries import dense_calendar, week_ending_sunday
+from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
 
@@ -26,8 +27,13 @@ def weekly_orders(spark: SparkSession, root: str) -> DataFrame:
     return dense_calendar(w, "week", "week", fill={"orders": 0})
 
 
-def weekly_orders_decompose_arima(spark: SparkSession, root: str, h: int = 8) -> DataFrame:
-    """Weekly orders: additive decomposition (period 4) and an ARIMA(1,1,1) eight-week forecast."""
+def weekly_orders_decompose_arima(spark: SparkSession, root: str, h: int = 8, out_dir: str | None = None
+                                  ) -> DataFrame:
+    """Weekly orders: additive decomposition (period 4) and an ARIMA(1,1,1) eight-week forecast.
+
+    Also writes the augmented Dickey-Fuller tests of levels and differences (``adf``).
+    """
+    write_outputs(spark, "weekly_orders_decompose_arima", {"adf": weekly_orders_adf(spark, root)}, out_dir)
     schema = ("week date, orders bigint, trend double, seasonal double, resid double, forecast double, "
               "lower double, upper double")
 

@@ -14,6 +14,7 @@ from tessera.functions.stat_udfs import norm_ppf_vec
 from tessera.operators.quantiles import approx_quantiles, null_safe_join, quantile_columns, ranked_values
 from tessera.operators.relational import attach
 from tessera.plans.views import first_payment_type, order_dates, order_value
+from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -38,8 +39,12 @@ def describe_with_box(df: DataFrame, value: str, by: list[str]) -> DataFrame:
             .withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0)).cast("bigint")))
 
 
-def payment_value_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Payment value profile per payment type and over all rows (payment_type null)."""
+def payment_value_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Payment value profile per payment type and over all rows (payment_type null).
+
+    Also writes the 50-bin equal-width histogram of payment_value (``histogram``).
+    """
+    write_outputs(spark, "payment_value_profile", {"histogram": payment_value_histogram(spark, root)}, out_dir)
     pay = Tables(spark, root).order_payments.select("payment_type", "payment_value")
     both = (pay.filter(F.col("payment_type").isNotNull()).withColumn("_all", F.lit(False))
             .unionByName(pay.withColumn("_all", F.lit(True)).withColumn("payment_type", F.lit(None).cast("string"))))
@@ -120,8 +125,12 @@ def _line_values(spark, root):
     return items.select("order_id", "order_item_id", "price", "freight_value")
 
 
-def line_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Outlier counts and fences for line price and freight by IQR, z-score and MAD rules."""
+def line_outlier_flags(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Outlier counts and fences for line price and freight by IQR, z-score and MAD rules.
+
+    Also writes the per-line flags (``line_flags``).
+    """
+    write_outputs(spark, "line_outlier_flags", {"line_flags": line_outlier_row_flags(spark, root)}, out_dir)
     long = _line_values(spark, root).unpivot(["order_id", "order_item_id"], ["price", "freight_value"],
                                              "column_name", "value")
     fences = outlier_fences(long)
@@ -293,8 +302,12 @@ def _typed_order_values(spark, root):
             .filter(F.col("value").isNotNull()))
 
 
-def order_value_skew_kde(spark: SparkSession, root: str) -> DataFrame:
-    """Skewness and the mean-versus-median comparison of order value per first payment type."""
+def order_value_skew_kde(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Skewness and the mean-versus-median comparison of order value per first payment type.
+
+    Also writes the Gaussian density curve per payment type (``density``).
+    """
+    write_outputs(spark, "order_value_skew_kde", {"density": order_value_density(spark, root)}, out_dir)
     v = _typed_order_values(spark, root)
     return skew_profile(v, "value", ["payment_type"]).select(
         "payment_type", "n", "mean", "median", "skewness", "share_below_mean", "mae_mean", "mae_median")
@@ -404,16 +417,21 @@ def fit_distributions(df: DataFrame, x: str) -> DataFrame:
     return mom.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(fit, schema)
 
 
-def delivery_time_distribution_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Normal, lognormal and gamma fits to delivery days in (0, 60]."""
-    return fit_distributions(_delivery_days(spark, root), "delivery_days")
+def delivery_time_distribution_fit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Normal, lognormal and gamma fits to delivery days in (0, 60]; also writes the lognormal QQ table (``qq``)."""
+    fits = fit_distributions(_delivery_days(spark, root), "delivery_days")
+    write_outputs(spark, "delivery_time_distribution_fit", {"qq": _qq_table(spark, root, fits)}, out_dir)
+    return fits
 
 
 def delivery_time_qq(spark: SparkSession, root: str) -> DataFrame:
     """Ordered delivery days against fitted lognormal quantiles at (i - 0.5) / n."""
+    return _qq_table(spark, root, fit_distributions(_delivery_days(spark, root), "delivery_days"))
+
+
+def _qq_table(spark, root, fits: DataFrame) -> DataFrame:
     d = _delivery_days(spark, root)
-    fit = delivery_time_distribution_fit(spark, root).filter(F.col("family") == "lognormal") \
-        .select("param1", "param2")
+    fit = fits.filter(F.col("family") == "lognormal").select("param1", "param2")
     ranked = ranked_values(d, "delivery_days")
     rows = ranked.select("delivery_days", "n", F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col("cnt")))
                          .alias("i"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.quantiles import quantile_columns
 from tessera.operators.relational import attach
 from tessera.plans.views import first_review, line_totals, order_dates, order_value
+from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
 SEED = 42
@@ -68,9 +69,20 @@ def _rfm_clusters(spark, root):
     return model.transform(z).withColumn("cluster", F.col("prediction").cast("int"))
 
 
-def rfm_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Four k-means segments of customers on standardized recency, log frequency and log spend."""
-    return _rfm_clusters(spark, root).select("customer_unique_id", "recency", "frequency", "monetary", "cluster")
+def rfm_kmeans_segments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Four k-means segments of customers on standardized recency, log frequency and log spend.
+
+    Also writes the cluster profiles (``profiles``).
+    """
+    c = _rfm_clusters(spark, root)
+    write_outputs(spark, "rfm_kmeans_segments", {"profiles": _profiles(c)}, out_dir)
+    return c.select("customer_unique_id", "recency", "frequency", "monetary", "cluster")
+
+
+def _profiles(c: DataFrame) -> DataFrame:
+    return c.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.avg("recency").alias("mean_recency"),
+        F.avg("frequency").alias("mean_frequency"), F.avg("monetary").alias("mean_monetary"))
 
 
 def rfm_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +155,12 @@ def correlation_pca(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndar
     return vals, vecs
 
 
-def product_pca_quantile_bins(spark: SparkSession, root: str) -> DataFrame:
-    """Principal components of standardized line price, freight, weight and volume."""
+def product_pca_quantile_bins(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Principal components of standardized line price, freight, weight and volume.
+
+    Also writes per-line scores on the first two components with the price quintile bin (``line_scores``).
+    """
+    write_outputs(spark, "product_pca_quantile_bins", {"line_scores": product_pca_scores(spark, root)}, out_dir)
     vals, vecs = correlation_pca(_pca_lines(spark, root), PCA_COLS)
     rows = [(k + 1, float(vals[k]), float(vals[k] / vals.sum()), *[float(v) for v in vecs[:, k]])
             for k in range(len(PCA_COLS))]

@@ -18,6 +18,7 @@ from tessera.functions.columns import days_between
 from tessera.operators.relational import attach
 from tessera.operators.running import prefix_sums
 from tessera.plans.views import order_value
+from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
 Z975 = 1.959964
@@ -116,9 +117,17 @@ def repurchase_table(spark: SparkSession, root: str) -> DataFrame:
               .filter(F.col("duration") > 0)
 
 
-def repurchase_survival(spark: SparkSession, root: str) -> DataFrame:
-    """Kaplan-Meier curve of days from first to second purchase with a log-log Greenwood band."""
-    km = kaplan_meier(repurchase_table(spark, root), "duration", "event", with_band=True)
+def repurchase_survival(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Kaplan-Meier curve of days from first to second purchase with a log-log Greenwood band.
+
+    Also writes the per-person survival table (``persons``) and the Cox hazard ratio of first spend (``cox``).
+    """
+    from tessera.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    table = repurchase_table(spark, root).checkpoint(eager=True)
+    write_outputs(spark, "repurchase_survival",
+                  {"persons": table, "cox": cox_ph_1d(table, "duration", "event", "first_spend")}, out_dir)
+    km = kaplan_meier(table, "duration", "event", with_band=True)
     return km.select(F.col("duration").cast("int"), "at_risk", "events", "censored", "survival", "ci_low", "ci_high")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import attach
+from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
 # Tokens: maximal runs of two or more Unicode letters, digits or underscores.
@@ -51,8 +52,13 @@ def _one_star_messages(spark: SparkSession, root: str) -> DataFrame:
     return r.select(F.md5(F.to_json(F.struct(*r.columns))).alias("doc_id"), "review_comment_message")
 
 
-def negative_review_terms_topics(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    """The 15 terms with the largest summed TF-IDF weight over one-star review messages."""
+def negative_review_terms_topics(spark: SparkSession, root: str, k: int = 15, out_dir: str | None = None
+                                 ) -> DataFrame:
+    """The 15 terms with the largest summed TF-IDF weight over one-star review messages.
+
+    Also writes three LDA topics with eight terms each, fitted on the weights (``topics``).
+    """
+    write_outputs(spark, "negative_review_terms_topics", {"topics": negative_review_topics(spark, root)}, out_dir)
     weights, vocab = tfidf(_one_star_messages(spark, root), "doc_id", "review_comment_message")
     tot = weights.groupBy("term").agg(F.sum("weight").alias("total_weight"))
     top = tot.join(vocab.select("term", "df", "idf"), "term").orderBy(F.col("total_weight").desc(), "term").limit(k)
