@@ -33,15 +33,18 @@ def standardize(df: DataFrame, cols: list[str], suffix: str = "_z") -> DataFrame
     return out.drop(*[f"m_{c}" for c in cols], *[f"s_{c}" for c in cols])
 
 
-def best_kmeans(df: DataFrame, features: str, k: int = 4, restarts: int = 10, seed: int = SEED):
-    """Lowest within-cluster sum of squares over ``restarts`` k-means|| starts."""
-    best = None
-    for r in range(restarts):
+def best_kmeans(df: DataFrame, features: str, k: int = 4, restarts: int = 10, seed: int = SEED,
+                workers: int = 4):
+    """Lowest within-cluster sum of squares over ``restarts`` k-means|| starts (fitted from parallel threads)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(r):
         m = KMeans(k=k, featuresCol=features, seed=seed + r, maxIter=100, tol=1e-6).fit(df)
-        cost = m.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (m, cost)
-    return best
+        return m, m.summary.trainingCost
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    return min(fits, key=lambda mc: mc[1])
 
 
 # ---------------------------------------------------------------- RFM segments
