@@ -148,7 +148,7 @@ def merge_order_batch(spark: SparkSession, store: str, batch_id: int, purchases:
     """
     from tessera.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    fresh = order_features(purchases, items, products, payments, reviews, customers).checkpoint(eager=True)
+    fresh = order_features(purchases, items, products, payments, reviews, customers)
     keys = fresh.select("order_id")
     has_store = bool(committed_batches(spark, store)) or _exists(spark, f"{store}/data")
     if has_store:
