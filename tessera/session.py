@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task, so it gets the memory executors would have.
+        conf["spark.driver.memory"] = "12g"
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
