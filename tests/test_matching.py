@@ -27,3 +27,19 @@ def test_simplex_weights_minimize_error():
     w = simplex_least_squares(a, b)
     assert abs(w.sum() - 1) < 1e-9 and (w >= -1e-12).all()
     assert np.sum((a @ w - b) ** 2) < 1e-8
+
+
+def test_adjusted_estimators_recover_planted_effect(spark):
+    import pandas as pd
+    from tessera.plans.causal import ate_estimators
+    rng = np.random.default_rng(8)
+    n = 4000
+    x1, x2 = rng.normal(size=n), rng.normal(size=n)
+    p = 1 / (1 + np.exp(-(0.8 * x1 - 0.5 * x2)))
+    t = (rng.random(n) < p).astype(int)
+    y = 1.0 + 0.7 * t + 1.5 * x1 - 1.0 * x2 + rng.normal(scale=0.5, size=n)
+    df = spark.createDataFrame(pd.DataFrame({"treated": t, "y": y, "a": x1, "b": x2}))
+    eff = {r.estimator: r.effect for r in ate_estimators(df, "treated", "y", ["a", "b"]).collect()}
+    assert abs(eff["naive"] - 0.7) > 0.5
+    for k in ("ipw", "outcome_regression", "doubly_robust"):
+        assert abs(eff[k] - 0.7) < 0.15, (k, eff[k])
