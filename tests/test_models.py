@@ -98,3 +98,18 @@ def test_quantile_regression_reaches_minimum_loss(spark):
         best = min(loss(y[i] - (y[j] - y[i]) / (x[j] - x[i]) * x[i], (y[j] - y[i]) / (x[j] - x[i]), f.q)
                    for i in range(150) for j in range(i + 1, 150) if x[j] != x[i])
         assert loss(f.intercept, f.slope, f.q) <= best * (1 + 1e-6)
+
+
+def test_poisson_and_logit_irls_recover_planted_coefficients(spark):
+    from tessera.operators.linear import irls_glm
+    rng = np.random.default_rng(14)
+    n = 5000
+    x = rng.normal(size=n)
+    y_pois = rng.poisson(np.exp(0.3 + 0.6 * x))
+    y_bin = (rng.random(n) < 1 / (1 + np.exp(-(-0.5 + 1.2 * x)))).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"x": x, "yp": y_pois, "yb": y_bin}))
+    bp, _, _ = irls_glm(df, "yp", ["x"], "poisson")
+    bb, cov, _ = irls_glm(df, "yb", ["x"], "binomial")
+    assert np.allclose(bp, [0.3, 0.6], atol=0.06)
+    assert np.allclose(bb, [-0.5, 1.2], atol=0.12)
+    assert (np.diag(cov) > 0).all()
