@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.steps import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
@@ -13,15 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     follows names of names, so chains shorten by half or more. The rounds end
     when nothing changes; each is checkpointed.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    names = both.groupBy("a").agg(F.min("b").alias("near")).select(
-        F.col("a").alias("node"), F.least("a", "near").alias("component")).checkpoint()
+    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    names = stored(both.groupBy("a").agg(F.min("b").alias("near")).select(
+        F.col("a").alias("node"), F.least("a", "near").alias("component")))
     while True:
         near = (both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("component").alias("near")))
         better = (names.withColumnRenamed("component", "old").join(near, F.col("node") == F.col("a"))
                   .select("node", "old", F.least("old", "near").alias("to")))
         target = names.select(F.col("node").alias("to"), F.col("component").alias("onward"))
-        after = better.join(target, "to").select("node", "old", F.least("to", "onward").alias("component")).checkpoint()
+        after = stored(better.join(target, "to").select("node", "old", F.least("to", "onward").alias("component")))
         names = after.drop("old")
         if after.filter("component != old").isEmpty():
             return names

@@ -18,6 +18,7 @@ of thousands of near copies needs no more than a few comparisons per copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,12 @@ from pyspark.sql import functions as F
 from tessera.llm.buffers import slices
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix, shingle_sets
+from tessera.llm.steps import stored
 from tessera.session import ensure_checkpoint_dir
 
 CELLS, PARTS = 1 << 20, 64
+#: Sets of one signature that are compared at a time.
+BLOCK = 3000
 FARTHEST = 0.25
 
 
@@ -153,7 +157,11 @@ def meetings(listed: DataFrame) -> DataFrame:
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the wanted sets and, by chance, of a few others.
+    """(set_id, n, profile, shingles) of the wanted sets and, by chance, of a few others.
+
+    A profile says for each of 2,048 parts of the hash space whether it holds an
+    odd number of the shingles; two profiles never differ in more bits than the
+    sets in shingles.
 
     The wanted ids travel as a bit table of fixed size; where it fills up, more
     sets than needed are sent, never fewer.
@@ -172,7 +180,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches):
-            ids, data = [], []
+            ids, data, profiles = [], [], []
             for found in shingle_sets(batch.column("text")):
                 name = set_id(found)
                 slot = name & (bits - 1)
@@ -180,11 +188,15 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     seen.add(name)
                     ids.append(name)
                     data.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["set_id", "shingles"])
+                    parts = np.bincount((found >> np.uint64(53)).astype(np.int64), minlength=2048)
+                    profiles.append(np.packbits(parts & 1).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([len(d) // 8 for d in data], pa.int64()),
+                                              pa.array(profiles, pa.binary()), pa.array(data, pa.binary())],
+                                             names=["set_id", "n", "profile", "shingles"])
             if len(seen) > 100_000:
                 seen.clear()
 
-    return docs.select("text").mapInArrow(scan, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(scan, "set_id long, n long, profile binary, shingles binary").dropDuplicates(["set_id"])
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,17 +228,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows stay, and rows without doc_id never name a component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    described = describe(docs).checkpoint()
+    described = stored(describe(docs))
     counts = merge_parts(described.filter("part is not null"), np.add, "u4")
     found = described.filter("part is null").select("doc_id", "n_shingles", "set_id")
     if not len(counts):
         return found.drop("set_id").withColumn("component_id", F.col("doc_id"))
-    met = meetings(list_signatures(docs, counts)).checkpoint()
-    pairs = met.select("a", "b").distinct().checkpoint()
-    sets = shingles_of(docs, pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))).checkpoint()
-    measured = distances(pairs, sets).checkpoint()
+    met = stored(meetings(list_signatures(docs, counts)))
+    pairs = stored(met.select("a", "b").distinct())
+    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
+    sets = stored(shingles_of(docs, wanted))
+    measured = stored(distances(pairs, sets))
     names = connected_components(measured.filter("linked"))
-    links = measured.filter("linked").select("a", "b").unionByName(_links_between(met, measured, names, sets)).checkpoint()
+    links = stored(measured.filter("linked").select("a", "b").unionByName(_links_between(met, measured, names, sets)))
     names = connected_components(links)
     named = (found.join(names, found["set_id"] == names["node"], "left")
              .withColumn("name", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("node", "component"))
@@ -236,18 +249,55 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _links_between(met: DataFrame, measured: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among sets that met under a signature but are in different groups so far."""
+    """Links among sets that met under a signature but are in different groups so far.
+
+    At least one of two such sets is in another group than the smallest set of
+    the signature; only signatures with such a stray matter. Their sets are
+    dealt to blocks, and every two blocks of a signature are compared in one go.
+    """
     def group(column: str) -> DataFrame:
         return names.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
 
     grouped = (measured.select("a", "b", "distance").join(group("b"), "b", "left").join(group("a"), "a", "left")
-               .select("a", "b", "distance", F.coalesce("b_group", "b").alias("b_group"), F.coalesce("a_group", "a").alias("a_group")))
-    apart = grouped.filter("a_group != b_group").drop("a_group")
-    strays = met.join(apart, ["a", "b"]).select("signature", F.col("b").alias("x"), F.col("b_group").alias("x_group"),
-                                                F.col("distance").alias("x_distance"))
-    others = (met.join(strays.select("signature").distinct(), "signature").join(grouped.drop("a_group"), ["a", "b"])
-              .select("signature", F.col("b").alias("y"), F.col("b_group").alias("y_group"), F.col("distance").alias("y_distance")))
-    near = (strays.join(others, "signature")
-            .filter((F.col("x_group") != F.col("y_group")) & (F.abs(F.col("x_distance") - F.col("y_distance")) <= FARTHEST + 1e-9)))
-    more = near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+               .select("a", "b", "distance", F.coalesce("b_group", "b").alias("group"),
+                       (F.coalesce("b_group", "b") != F.coalesce("a_group", "a")).alias("stray")))
+    strays = met.join(grouped.filter("stray"), ["a", "b"]).select("signature").distinct()
+    crowds = met.join(strays, "signature").groupBy("signature").count().filter("count > 1")
+    deal = F.pmod(F.xxhash64("b"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = (met.join(crowds.select("signature", F.ceil(F.col("count") / BLOCK).alias("blocks")), "signature")
+            .join(grouped, ["a", "b"]).join(sets.select(F.col("set_id").alias("b"), "n", "profile"), "b")
+            .withColumn("own", deal).withColumn("other", other)
+            .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "own", "b", "group", "stray", "distance", "n", "profile"))
+    more = (rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+            .mapInPandas(_possible_links, "a long, b long").distinct())
     return distances(more, sets).filter("linked").select("a", "b")
+
+
+def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of a stray and a set of another group that sizes, distances and profiles allow to be linked."""
+    rest = None
+    for batch in chain(batches, [None]):
+        rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        keys = rows[["signature", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))).tolist()
+        if batch is None:
+            starts.append(len(rows))
+        rest = rows.iloc[starts[-1]:]
+        name, group, stray, distance, n, own = (rows[c].to_numpy() for c in ("b", "group", "stray", "distance", "n", "own"))
+        profile = np.frombuffer(b"".join(rows["profile"]), np.uint64).reshape(len(rows), -1)
+        found = [np.empty((0, 2), np.int64)]
+        for at, end in pairwise(starts):
+            for x in (np.flatnonzero(stray[at:end]) + at).tolist():
+                y = slice(at, end)
+                total = n[y] + n[x]
+                maybe = ((group[y] != group[x]) & (4 * np.minimum(n[y], n[x]) >= 3 * np.maximum(n[y], n[x]))
+                         & (np.abs(distance[y] - distance[x]) <= FARTHEST + 1e-9)
+                         & ((own[y] != own[x]) | (keys[at, 1] == keys[at, 2])))
+                y = np.flatnonzero(maybe) + at
+                y = y[7 * np.bitwise_count(profile[y] ^ profile[x]).sum(axis=1, dtype=np.int64) <= total[y - at]]
+                found.append(np.sort(np.column_stack([np.full(len(y), name[x]), name[y]]), axis=1))
+        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
