@@ -11,19 +11,23 @@ from tessera.llm.steps import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
-    Each round takes the smallest name among a node's neighbours and then
-    follows names of names, so chains shorten by half or more. The rounds end
-    when nothing changes; each is checkpointed.
+    Each round merges every node into its smallest neighbour, if that is smaller,
+    and goes on with the edges that are left between merged nodes. At least
+    half of the nodes with an edge go in a round, and repeated edges collapse.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    names = stored(both.groupBy("a").agg(F.min("b").alias("near")).select(
-        F.col("a").alias("node"), F.least("a", "near").alias("component")))
+    names = None
     while True:
-        near = (both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("component").alias("near")))
-        better = (names.withColumnRenamed("component", "old").join(near, F.col("node") == F.col("a"))
-                  .select("node", "old", F.least("old", "near").alias("to")))
-        target = names.select(F.col("node").alias("to"), F.col("component").alias("onward"))
-        after = stored(better.join(target, "to").select("node", "old", F.least("to", "onward").alias("component")))
-        names = after.drop("old")
-        if after.filter("component != old").isEmpty():
+        both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        into = stored(both.groupBy("a").agg(F.min("b").alias("near")).select(
+            F.col("a").alias("node"), F.least("a", "near").alias("component")))
+        if names is None:
+            names = into
+        elif into.isEmpty():
             return names
+        else:
+            onward = into.select(F.col("node").alias("component"), F.col("component").alias("name"))
+            names = stored(names.join(onward, "component", "left").select(
+                "node", F.coalesce("name", "component").alias("component")))
+        a, b = (into.select(F.col("node").alias(c), F.col("component").alias(f"{c}_name")) for c in "ab")
+        edges = stored(edges.join(a, "a").join(b, "b").filter("a_name != b_name")
+                       .select(F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct())

@@ -237,7 +237,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(met.select("a", "b").distinct())
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
     sets = stored(shingles_of(docs, wanted))
-    measured = stored(distances(pairs, sets))
+    facts = sets.select("set_id", "n", "profile")
+    likely = (pairs.join(facts.toDF("b", "b_n", "b_profile"), "b").join(facts.toDF("a", "a_n", "a_profile"), "a")
+              .mapInPandas(_possible_pairs, "a long, b long"))
+    # Pairs that were ruled out stay, without a distance.
+    measured = stored(pairs.join(distances(likely, sets), ["a", "b"], "left")
+                      .select("a", "b", "distance", F.coalesce("linked", F.lit(False)).alias("linked")))
     names = connected_components(measured.filter("linked"))
     links = stored(measured.filter("linked").select("a", "b").unionByName(_links_between(met, measured, names, sets)))
     names = connected_components(links)
@@ -275,6 +280,15 @@ def _links_between(met: DataFrame, measured: DataFrame, names: DataFrame, sets:
     return distances(more, sets).filter("linked").select("a", "b")
 
 
+def _possible_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs (a, b) that sizes and profiles allow to be linked."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(len(batch), -1) for c in ("a_profile", "b_profile"))
+        low, high = np.minimum(batch["a_n"], batch["b_n"]), np.maximum(batch["a_n"], batch["b_n"])
+        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        yield batch.loc[(4 * low >= 3 * high) & (7 * apart <= low + high), ["a", "b"]]
+
+
 def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of a stray and a set of another group that sizes, distances and profiles allow to be linked."""
     rest = None
@@ -295,7 +309,7 @@ def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 y = slice(at, end)
                 total = n[y] + n[x]
                 maybe = ((group[y] != group[x]) & (4 * np.minimum(n[y], n[x]) >= 3 * np.maximum(n[y], n[x]))
-                         & (np.abs(distance[y] - distance[x]) <= FARTHEST + 1e-9)
+                         & ~(np.abs(distance[y] - distance[x]) > FARTHEST + 1e-9)  # an unknown distance rules nothing out
                          & ((own[y] != own[x]) | (keys[at, 1] == keys[at, 2])))
                 y = np.flatnonzero(maybe) + at
                 y = y[7 * np.bitwise_count(profile[y] ^ profile[x]).sum(axis=1, dtype=np.int64) <= total[y - at]]
