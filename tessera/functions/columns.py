@@ -32,12 +32,14 @@ def uniform01(seed, key) -> Column:
 
 def days_between(start, end) -> Column:
     """Fractional days from start to end (seconds / 86400)."""
-    return (F.unix_micros(F.to_timestamp(col(end))) - F.unix_micros(F.to_timestamp(col(start)))) / F.lit(86400e6)
+    return (micros(end) - micros(start)) / F.lit(86400e6)
 
 
 def micros(ts) -> Column:
-    """Microseconds since the epoch of a timestamp with or without time zone (session zone UTC)."""
-    return F.unix_micros(col(ts).cast("timestamp"))
+    """Microseconds from 1970-01-01 00:00 on the clock to a timestamp's own clock time, whatever the session's zone."""
+    t = col(ts).cast("timestamp_ntz")
+    minutes = F.unix_date(F.to_date(t)).cast("bigint") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def month_start(ts) -> Column:

@@ -72,8 +72,8 @@ def auc_table(df: DataFrame, label: str, score: str, by: list[str] | None = None
         F.sum(F.col(label).cast("long")).alias("pos"), F.sum((1 - F.col(label)).cast("long")).alias("neg"))
     run = prefix_sums(cells, score, ["neg", "pos"], by, inclusive=False)
     part = run.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("cum_neg") + F.col("neg") / 2.0)).alias("_num"),
+        F.sum(F.col("pos").cast("double") * (F.col("cum_neg") + F.col("neg") / 2.0)).alias("_num"),
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return part.select(*by, "n_pos", "n_neg",
                        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                              F.col("_num") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                              F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))

@@ -77,7 +77,7 @@ def negative_review_topics(spark: SparkSession, root: str, topics: int = 3, word
     to_vec = F.udf(lambda pairs: Vectors.sparse(size, sorted((int(i), float(w)) for i, w in pairs)), VectorUDT())
     docs = idx.groupBy("doc_id").agg(F.collect_list(F.struct("index", "weight")).alias("p")) \
               .select("doc_id", to_vec("p").alias("features"))
-    model = LDA(k=topics, maxIter=10, seed=seed, optimizer="online").fit(docs)
+    model = LDA(k=topics, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0).fit(docs)
     desc = model.describeTopics(words)
     ex = desc.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
     return ex.join(F.broadcast(vocab.select(F.col("index").alias("tix"), "term")), F.col("t.termIndices") == F.col("tix")) \
