@@ -58,7 +58,7 @@ def merge_parts(rows: DataFrame, join: np.ufunc, dtype: str) -> np.ndarray:
         yield pd.DataFrame({"part": list(total), "data": [v.tobytes() for v in total.values()]})
 
     merged = rows.select("part", "data").repartition(PARTS, "part").mapInPandas(add, "part int, data binary").collect()
-    return np.concatenate([np.frombuffer(r["data"], dtype) for r in sorted(merged)])
+    return np.concatenate([np.empty(0, dtype), *(np.frombuffer(r["data"], dtype) for r in sorted(merged))])
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -174,8 +174,8 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             table[batch["set_id"].to_numpy() & (bits - 1)] = True
         yield pd.DataFrame({"part": range(PARTS), "data": [p.tobytes() for p in np.split(np.packbits(table), PARTS)]})
 
-    held = docs.sparkSession.sparkContext.broadcast(merge_parts(wanted.coalesce(8).mapInPandas(mark, "part int, data binary"),
-                                                                np.bitwise_or, "u1"))
+    marked = merge_parts(wanted.coalesce(8).mapInPandas(mark, "part int, data binary"), np.bitwise_or, "u1")
+    held = docs.sparkSession.sparkContext.broadcast(marked if len(marked) else np.zeros(bits // 8, np.uint8))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -239,10 +239,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(shingles_of(docs, wanted))
     facts = sets.select("set_id", "n", "profile")
     likely = (pairs.join(facts.toDF("b", "b_n", "b_profile"), "b").join(facts.toDF("a", "a_n", "a_profile"), "a")
-              .mapInPandas(_possible_pairs, "a long, b long"))
-    # Pairs that were ruled out stay, without a distance.
-    measured = stored(pairs.join(distances(likely, sets), ["a", "b"], "left")
-                      .select("a", "b", "distance", F.coalesce("linked", F.lit(False)).alias("linked")))
+              .mapInPandas(_bounds, "a long, b long, least double, likely boolean"))
+    likely = stored(likely)
+    # Pairs that were ruled out stay, with bounds of their distance.
+    measured = stored(likely.join(distances(likely.filter("likely").select("a", "b"), sets), ["a", "b"], "left")
+                      .select("a", "b", F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1.0)).alias("most"),
+                              F.coalesce("linked", F.lit(False)).alias("linked")))
     names = connected_components(measured.filter("linked"))
     links = stored(measured.filter("linked").select("a", "b").unionByName(_links_between(met, measured, names, sets)))
     names = connected_components(links)
@@ -263,8 +265,8 @@ def _links_between(met: DataFrame, measured: DataFrame, names: DataFrame, sets:
     def group(column: str) -> DataFrame:
         return names.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
 
-    grouped = (measured.select("a", "b", "distance").join(group("b"), "b", "left").join(group("a"), "a", "left")
-               .select("a", "b", "distance", F.coalesce("b_group", "b").alias("group"),
+    grouped = (measured.select("a", "b", "least", "most").join(group("b"), "b", "left").join(group("a"), "a", "left")
+               .select("a", "b", "least", "most", F.coalesce("b_group", "b").alias("group"),
                        (F.coalesce("b_group", "b") != F.coalesce("a_group", "a")).alias("stray")))
     strays = met.join(grouped.filter("stray"), ["a", "b"]).select("signature").distinct()
     crowds = met.join(strays, "signature").groupBy("signature").count().filter("count > 1")
@@ -274,19 +276,21 @@ def _links_between(met: DataFrame, measured: DataFrame, names: DataFrame, sets:
             .join(grouped, ["a", "b"]).join(sets.select(F.col("set_id").alias("b"), "n", "profile"), "b")
             .withColumn("own", deal).withColumn("other", other)
             .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "own", "b", "group", "stray", "distance", "n", "profile"))
+                    "own", "b", "group", "stray", "least", "most", "n", "profile"))
     more = (rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
             .mapInPandas(_possible_links, "a long, b long").distinct())
     return distances(more, sets).filter("linked").select("a", "b")
 
 
-def _possible_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pairs (a, b) that sizes and profiles allow to be linked."""
+def _bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The least distance of each pair by its profiles, and whether sizes and profiles allow a link."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(len(batch), -1) for c in ("a_profile", "b_profile"))
         low, high = np.minimum(batch["a_n"], batch["b_n"]), np.maximum(batch["a_n"], batch["b_n"])
         apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-        yield batch.loc[(4 * low >= 3 * high) & (7 * apart <= low + high), ["a", "b"]]
+        apart = np.maximum(apart, high - low)
+        yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "least": 2 * apart / (low + high + apart),
+                            "likely": 7 * apart <= low + high})
 
 
 def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -301,7 +305,7 @@ def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if batch is None:
             starts.append(len(rows))
         rest = rows.iloc[starts[-1]:]
-        name, group, stray, distance, n, own = (rows[c].to_numpy() for c in ("b", "group", "stray", "distance", "n", "own"))
+        name, group, stray, least, most, n, own = (rows[c].to_numpy() for c in ("b", "group", "stray", "least", "most", "n", "own"))
         profile = np.frombuffer(b"".join(rows["profile"]), np.uint64).reshape(len(rows), -1)
         found = [np.empty((0, 2), np.int64)]
         for at, end in pairwise(starts):
@@ -309,7 +313,7 @@ def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 y = slice(at, end)
                 total = n[y] + n[x]
                 maybe = ((group[y] != group[x]) & (4 * np.minimum(n[y], n[x]) >= 3 * np.maximum(n[y], n[x]))
-                         & ~(np.abs(distance[y] - distance[x]) > FARTHEST + 1e-9)  # an unknown distance rules nothing out
+                         & (least[y] - most[x] <= FARTHEST + 1e-9) & (least[x] - most[y] <= FARTHEST + 1e-9)
                          & ((own[y] != own[x]) | (keys[at, 1] == keys[at, 2])))
                 y = np.flatnonzero(maybe) + at
                 y = y[7 * np.bitwise_count(profile[y] ^ profile[x]).sum(axis=1, dtype=np.int64) <= total[y - at]]
