@@ -86,8 +86,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, rows_per_
                 yield pd.DataFrame(dict(zip(("q_row", "query_id", "vec_id", "row", "score"),
                                             map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    # A tile holds thousands of rows, so this join has few rows, each a dense block of work.
-    met = points.crossJoin(queries).filter("dim = q_dim")
+    # Tiles of all rows are dealt over as many shares as a shuffle has, and a copy of each tile of queries goes to every
+    # share. A tile holds thousands of rows, so this join has few rows, each a dense block of work.
+    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = points.withColumn("share", F.pmod(F.xxhash64("rows"), F.lit(shares)))
+    copies = queries.withColumn("q_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    met = dealt.join(copies, (F.col("share") == F.col("q_share")) & (F.col("dim") == F.col("q_dim"))).drop("share", "q_share")
     found = met.mapInPandas(search, "q_row long, query_id long, vec_id long, row long, score double")
     best = Window.partitionBy("q_row").orderBy("score", "vec_id", "row")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
