@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -112,12 +113,12 @@ def outlier_fences(long: DataFrame, value: str = "value", by: str = "column_name
             .select(by, "n", "mean", "sd", "median", "mad", "r.*")
 
 
-def _flag(value: str = "value", z: float = 3.0, mad_t: float = 3.5):
-    v = F.col(value)
-    return (F.when(F.col("method") == "iqr", (v < F.col("lower")) | (v > F.col("upper")))
-            .when(F.col("method") == "z", F.try_divide(F.abs(v - F.col("mean")), F.col("sd")) > z)
-            .otherwise(F.when(F.col("mad") == 0, F.lit(False))
-                       .otherwise(F.abs(F.lit(0.6745) * (v - F.col("median")) / F.col("mad")) > mad_t)))
+def _flag(v: F.Column, fence: Callable[[str], F.Column], z: float = 3.0, mad_t: float = 3.5) -> F.Column:
+    """Whether a value is an outlier by the rule whose fields ``fence`` gives by name."""
+    return (F.when(fence("method") == "iqr", (v < fence("lower")) | (v > fence("upper")))
+            .when(fence("method") == "z", F.try_divide(F.abs(v - fence("mean")), fence("sd")) > z)
+            .otherwise(F.when(fence("mad") == 0, F.lit(False))
+                       .otherwise(F.abs(F.lit(0.6745) * (v - fence("median")) / fence("mad")) > mad_t)))
 
 
 def _line_values(spark, root):
@@ -136,23 +137,22 @@ def line_outlier_flags(spark: SparkSession, root: str, out_dir: str | None = Non
     fences = outlier_fences(long)
     flagged = long.join(F.broadcast(fences.select("column_name", "method", "lower", "upper", "mean", "sd",
                                                   "median", "mad")), "column_name")
-    counts = flagged.groupBy("column_name", "method").agg(F.count_if(_flag()).alias("n_flagged"))
+    counts = flagged.groupBy("column_name", "method").agg(F.count_if(_flag(F.col("value"), F.col)).alias("n_flagged"))
     return (counts.join(fences.select("column_name", "method", "n", "lower", "upper"), ["column_name", "method"])
             .select("column_name", "method", "n_flagged", "n", (F.col("n_flagged") / F.col("n")).alias("share"),
                     "lower", "upper"))
 
 
 def line_outlier_row_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Per-line flags: one boolean per column and rule."""
+    """Per-line flags: one boolean per column and rule. Repeated lines each keep their row."""
     lines = _line_values(spark, root)
-    long = lines.unpivot(["order_id", "order_item_id"], ["price", "freight_value"], "column_name", "value")
-    fences = outlier_fences(long)
-    flagged = (long.join(F.broadcast(fences), "column_name")
-               .select("order_id", "order_item_id", "column_name", "method", _flag().alias("flag")))
-    return flagged.groupBy("order_id", "order_item_id").pivot("column_name", ["price", "freight_value"]) \
-                  .agg(F.max(F.when(F.col("method") == "iqr", F.col("flag"))).alias("iqr"),
-                       F.max(F.when(F.col("method") == "z", F.col("flag"))).alias("z"),
-                       F.max(F.when(F.col("method") == "mad", F.col("flag"))).alias("mad"))
+    columns = ["price", "freight_value"]
+    fences = outlier_fences(lines.unpivot(["order_id", "order_item_id"], columns, "column_name", "value"))
+    rules = ["iqr", "z", "mad"]
+    named = fences.agg(*[F.first(F.when((F.col("column_name") == c) & (F.col("method") == m), F.struct(*fences.columns)),
+                                 ignorenulls=True).alias(f"{c}_{m}_fence") for c in columns for m in rules])
+    flags = [_flag(F.col(c), F.col(f"{c}_{m}_fence").getField).alias(f"{c}_{m}") for c in columns for m in rules]
+    return attach(lines, named).select("order_id", "order_item_id", *flags)
 
 
 LINE_OUTLIER_FLAGS_SQL = """

@@ -27,6 +27,16 @@ def test_histogram_counts_all_rows(spark, sf001):
     assert h.n.sum() == n and h.bin.max() <= 50
 
 
+def test_line_flags_keep_repeated_lines(spark, sf001, odd):
+    for root in (sf001, odd):
+        flags = pr.line_outlier_row_flags(spark, root).toPandas()
+        lines = duck(root).execute("select count(*) from order_items where price is not null and freight_value is not null")
+        assert len(flags) == lines.fetchone()[0]
+        counts = pr.line_outlier_flags(spark, root).toPandas()
+        for row in counts.itertuples():
+            assert flags[f"{row.column_name}_{row.method}"].sum() == row.n_flagged
+
+
 def test_line_outlier_flags(spark, sf001, odd):
     for root in (sf001, odd):
         assert_matches_sql(pr.line_outlier_flags(spark, root), pr.LINE_OUTLIER_FLAGS_SQL, root,
