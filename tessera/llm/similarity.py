@@ -18,6 +18,7 @@ of thousands of near copies needs no more than a few comparisons per copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -245,8 +246,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     measured = stored(likely.join(distances(likely.filter("likely").select("a", "b"), sets), ["a", "b"], "left")
                       .select("a", "b", F.coalesce("distance", "least").alias("least"), F.coalesce("distance", F.lit(1.0)).alias("most"),
                               F.coalesce("linked", F.lit(False)).alias("linked")))
-    names = connected_components(measured.filter("linked"))
-    links = stored(measured.filter("linked").select("a", "b").unionByName(_links_between(met, measured, names, sets)))
+    links = stored(measured.filter("linked").select("a", "b"))
+    names = connected_components(links)
+    crowds = stored(_crowds_with_strays(met, measured, names))
+    # The closest candidate of each stray joins most of them to their group. Signatures where strays
+    # have further candidates are then searched in full.
+    tried = stored(_candidates(crowds, names, sets, closest=True))
+    links = stored(links.unionByName(_linked(tried, sets)))
+    names = connected_components(links)
+    left = crowds.join(tried.filter("further").select("signature").distinct(), "signature")
+    links = stored(links.unionByName(_linked(_candidates(left, names, sets, closest=False), sets)))
     names = connected_components(links)
     named = (found.join(names, found["set_id"] == names["node"], "left")
              .withColumn("name", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("node", "component"))
@@ -255,31 +264,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _links_between(met: DataFrame, measured: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among sets that met under a signature but are in different groups so far.
+def _with_groups(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the group of each set b, and whether it is a stray: in another group than a."""
+    for c in "ab":
+        rows = rows.join(names.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")), c, "left")
+    group = F.coalesce("b_group", "b")
+    return rows.withColumn("group", group).withColumn("stray", group != F.coalesce("a_group", "a")).drop("a_group", "b_group")
+
+
+def _crowds_with_strays(met: DataFrame, measured: DataFrame, names: DataFrame) -> DataFrame:
+    """The meetings under signatures where links can still be missing, with the bounds of each pair's distance.
+
+    Two linked sets of different groups meet under a signature where at least
+    one of them is in another group than the smallest set.
+    """
+    strays = _with_groups(measured.select("a", "b", "least", "most"), names)
+    crowds = (met.join(strays.select("a", "b", "least", "most", "stray"), ["a", "b"]))
+    wanted = crowds.groupBy("signature").agg(F.count("*").alias("count"), F.max("stray").alias("any")).filter("any and count > 1")
+    return crowds.drop("stray").join(wanted.select("signature", F.ceil(F.col("count") / BLOCK).alias("blocks")), "signature")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return distances(stored(pairs.select("a", "b").distinct()), sets).filter("linked").select("a", "b")
+
 
-    At least one of two such sets is in another group than the smallest set of
-    the signature; only signatures with such a stray matter. Their sets are
-    dealt to blocks, and every two blocks of a signature are compared in one go.
+def _candidates(crowds: DataFrame, names: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+    """(signature, a, b, further): sets that met under a signature, are in different groups so far and may be linked.
+
+    The sets of a signature are dealt to blocks, and every two blocks are
+    compared in one go. With ``closest``, only the likeliest partner of each
+    stray in a block is returned; ``further`` says whether there are others.
     """
-    def group(column: str) -> DataFrame:
-        return names.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
-
-    grouped = (measured.select("a", "b", "least", "most").join(group("b"), "b", "left").join(group("a"), "a", "left")
-               .select("a", "b", "least", "most", F.coalesce("b_group", "b").alias("group"),
-                       (F.coalesce("b_group", "b") != F.coalesce("a_group", "a")).alias("stray")))
-    strays = met.join(grouped.filter("stray"), ["a", "b"]).select("signature").distinct()
-    crowds = met.join(strays, "signature").groupBy("signature").count().filter("count > 1")
-    deal = F.pmod(F.xxhash64("b"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = (met.join(crowds.select("signature", F.ceil(F.col("count") / BLOCK).alias("blocks")), "signature")
-            .join(grouped, ["a", "b"]).join(sets.select(F.col("set_id").alias("b"), "n", "profile"), "b")
-            .withColumn("own", deal).withColumn("other", other)
+    pairs = _with_groups(crowds.select("a", "b").distinct(), names)
+    rows = crowds.join(pairs, ["a", "b"])
+    wanted = rows.groupBy("signature").agg(F.max("stray").alias("any")).filter("any").select("signature")
+    rows = (rows.join(wanted, "signature").join(sets.select(F.col("set_id").alias("b"), "n", "profile"), "b")
+            .withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                     "own", "b", "group", "stray", "least", "most", "n", "profile"))
-    more = (rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
-            .mapInPandas(_possible_links, "a long, b long").distinct())
-    return distances(more, sets).filter("linked").select("a", "b")
+    return (rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+            .mapInPandas(partial(_possible_links, closest=closest), "signature long, a long, b long, further boolean"))
 
 
 def _bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -293,7 +318,7 @@ def _bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "likely": 7 * apart <= low + high})
 
 
-def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _possible_links(batches: Iterator[pd.DataFrame], closest: bool) -> Iterator[pd.DataFrame]:
     """Pairs of a stray and a set of another group that sizes, distances and profiles allow to be linked."""
     rest = None
     for batch in chain(batches, [None]):
@@ -307,15 +332,22 @@ def _possible_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = rows.iloc[starts[-1]:]
         name, group, stray, least, most, n, own = (rows[c].to_numpy() for c in ("b", "group", "stray", "least", "most", "n", "own"))
         profile = np.frombuffer(b"".join(rows["profile"]), np.uint64).reshape(len(rows), -1)
-        found = [np.empty((0, 2), np.int64)]
+        found = [np.empty((0, 4), np.int64)]
         for at, end in pairwise(starts):
             for x in (np.flatnonzero(stray[at:end]) + at).tolist():
                 y = slice(at, end)
-                total = n[y] + n[x]
                 maybe = ((group[y] != group[x]) & (4 * np.minimum(n[y], n[x]) >= 3 * np.maximum(n[y], n[x]))
                          & (least[y] - most[x] <= FARTHEST + 1e-9) & (least[x] - most[y] <= FARTHEST + 1e-9)
                          & ((own[y] != own[x]) | (keys[at, 1] == keys[at, 2])))
                 y = np.flatnonzero(maybe) + at
-                y = y[7 * np.bitwise_count(profile[y] ^ profile[x]).sum(axis=1, dtype=np.int64) <= total[y - at]]
-                found.append(np.sort(np.column_stack([np.full(len(y), name[x]), name[y]]), axis=1))
-        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                apart = np.bitwise_count(profile[y] ^ profile[x]).sum(axis=1, dtype=np.int64)
+                total = n[y] + n[x]
+                near = 7 * apart <= total
+                y, apart = y[near], (apart / total)[near]
+                further = closest and len(y) > 1
+                if further:
+                    y = y[[apart.argmin()]]
+                pairs = np.sort(np.column_stack([np.full(len(y), name[x]), name[y]]), axis=1)
+                found.append(np.column_stack([np.full(len(y), keys[at, 0]), pairs, np.full(len(y), further)]))
+        made = pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["signature", "a", "b", "further"])
+        yield made.astype({"further": bool})
