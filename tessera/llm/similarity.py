@@ -214,8 +214,9 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "distance": 1 - same / np.maximum(total, 1),
                                 "linked": 100 * same >= 75 * total})
 
-    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    # Only the sets of these pairs are worth shuffling.
+    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")).join(pairs.select("a"), "a", "left_semi")
+    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
     return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInPandas(
         measure, "a long, b long, distance double, linked boolean")
 
