@@ -5,7 +5,8 @@ values becomes a prefix tree, whose states are merged while their next-character
 and ending frequencies agree (Hoeffding's bound), which leaves a small
 probabilistic automaton of the formats in use. Every other long string with a
 digit is then scored by its mean log likelihood per character, and those as
-likely as nearly all labelled credentials are reported too.
+likely as nearly all labelled credentials are reported too. The string is tried
+without the punctuation around it, and in the parts that equals signs join.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+SHORTEST = 12
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
+DIGIT = re.compile("[0-9]")
+JOINED = re.compile(r"[^=]+=*")
 KINDS = ("assign", "access", "hex", "learned")
 UNSEEN = math.log(1e-4)
 
@@ -37,7 +41,7 @@ def known_spans(text: str) -> list[tuple[Span, str]]:
     found = []
     folded = text.lower()
     if any(word in folded for word in KEYWORDS):
-        found += [(("assign", m.start(), m.end()), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        found += [(("assign", m.start(), m.end()), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     if "AKIA" in text:
         found += [(("access", m.start(), m.end()), m[0]) for m in ACCESS.finditer(text)]
     found += [(("hex", m.start(), m.end()), m[0]) for m in HEX.finditer(text)]
@@ -149,13 +153,32 @@ def learn_formats(docs: DataFrame, sample: int = 2000, longest: int = 200) -> Fo
     return infer_formats(r["value"] for r in picked.collect())
 
 
+def _trimmed(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Ranges to try for one credential: without closing full stops, without any punctuation around it, as it stands."""
+    part = text[start:end]
+    left = end - len(part.lstrip("+/_.=-"))
+    ranges = [(start, start + len(part.rstrip("."))), (left, start + len(part.rstrip("+/_.=-"))), (start, end)]
+    return [(s, e) for s, e in dict.fromkeys(ranges) if e - s >= SHORTEST]
+
+
 def find_spans(text: str, model: FormatModel | None) -> list[Span]:
     """All spans (kind, start, end exclusive; code points) by start, then kind. Known spans always stay."""
     known = [span for span, _ in known_spans(text)]
     found = list(known)
+
+    def learned(start: int, end: int) -> bool:
+        if not DIGIT.search(text, start, end):
+            return False
+        for s, e in _trimmed(text, start, end):
+            if all(e <= a or b <= s for _, a, b in known) and model.accepts(text[s:e]):
+                found.append(("learned", s, e))
+                return True
+        return False
+
     for m in CANDIDATE.finditer(text) if model else ():
-        if (re.search("[0-9]", m[0]) and all(m.end() <= s or e <= m.start() for _, s, e in known) and model.accepts(m[0])):
-            found.append(("learned", m.start(), m.end()))
+        if not learned(m.start(), m.end()) and "=" in m[0]:
+            for part in JOINED.finditer(text, m.start(), m.end()):
+                learned(part.start(), part.end())
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

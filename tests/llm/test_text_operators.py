@@ -94,6 +94,23 @@ def test_credentials_by_pattern_and_by_learned_format(spark):
     assert credentials.redact(rows[0][1], model) == 'set <credential>" now'
 
 
+def test_learned_credentials_beside_punctuation_and_names():
+    """All credentials are made up for the test."""
+    rng = random.Random(6)
+    code = lambda n: "".join(rng.choices("ABCDEF0123456789", k=n))
+    model = credentials.infer_formats(code(rng.randrange(12, 40)) for _ in range(600))
+    hits = {"bare": 0, "stop": 0, "name": 0, "both": 0, "short": 0}
+    for _ in range(100):
+        secret, short = code(32), "A1" + code(11)
+        for kind, text, value in [("bare", f"see {secret} here", secret), ("stop", f"It is {secret}.", secret),
+                                  ("name", f"PGKEY={secret} set", secret), ("both", f"export PGKEY={secret}...", secret),
+                                  ("short", f"use {short}, then", short)]:
+            at = text.index(value)
+            hits[kind] += credentials.find_spans(text, model) == [("learned", at, at + len(value))]
+    assert min(hits.values()) >= 90, hits
+    assert credentials.find_spans("SOMENAME=an_ordinary_setting. Chapter-12-of-the-book.", model) == []
+
+
 def test_quality_agrees_with_given_labels(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").withColumnRenamed("quality", "good")
