@@ -5,8 +5,9 @@ and dynamic programming over their ends carries only the best score and its
 number of pieces. Words are split off as the tokenizer does, so counts of
 repeated words are looked up. Ties, unknown characters and their merging follow
 the tokenizer: of equally good segmentations the one whose last piece begins
-first wins, an unknown character costs 10 more than the rarest piece, and
-neighbouring unknown characters are one token.
+first wins, and an unknown character costs 10 more than the rarest piece. It is
+written as its UTF-8 bytes, one token each, if the vocabulary has pieces for
+bytes; otherwise neighbouring unknown characters are one token.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ UNKNOWN_PENALTY = 10.0
 
 
 class UnigramCounter:
-    """Counts tokens for a vocabulary of (piece, log probability). A later piece replaces an equal earlier one."""
+    """Counts tokens for a vocabulary of (piece, log probability). A later piece replaces an equal earlier one.
 
-    def __init__(self, pieces: list[tuple[str, float]]):
+    With ``byte_pieces``, the vocabulary also has a piece for every byte, for unknown characters only.
+    """
+
+    def __init__(self, pieces: list[tuple[str, float]], byte_pieces: bool = False):
         import ahocorasick
 
+        self.byte_pieces = byte_pieces
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             if piece:
@@ -66,7 +71,7 @@ class UnigramCounter:
                     score[end], tokens[end] = score[start] + value, tokens[start] + 1
             if end - 1 in strange and score[end - 1] + self.unknown > score[end]:
                 score[end], unknown[end] = score[end - 1] + self.unknown, True
-                tokens[end] = tokens[end - 1] + (not unknown[end - 1])
+                tokens[end] = tokens[end - 1] + (len(word[end - 1].encode()) if self.byte_pieces else not unknown[end - 1])
         return tokens[-1]
 
     def count(self, text: str | None) -> int:
@@ -91,9 +96,10 @@ def load_counter(model_file: str) -> UnigramCounter:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    ids = range(model.get_piece_size())
     return UnigramCounter([(model.id_to_piece(i), -math.log(1 - min(model.get_score(i), 0.0)))
-                           for i in range(model.get_piece_size())
-                           if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))])
+                           for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))],
+                          any(model.is_byte(i) for i in ids))
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:

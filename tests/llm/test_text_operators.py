@@ -138,6 +138,16 @@ def test_token_counts_equal_the_tokenizer():
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
+def test_unknown_characters_count_as_bytes():
+    """Texts of unknown characters only beside single letters, so that both models split them alike."""
+    import sentencepiece
+
+    file = jobs.tokenizer_file("piece_bpe_32k.model")
+    counter, tokenizer = token_counts.load_counter(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    for text, n in [("a\n\n\nb", 5), ("a\tb", 3), ("\U0001fae8" * 4, 17), ("ሰላም ልዑል", None), ("a\r\n\r\n\t\tb", None)]:
+        assert counter.count(text) == len(tokenizer.encode(text)) and n in (None, counter.count(text)), text
+
+
 def test_chat_windows_hold_each_turn_and_target_once():
     turns = [("system", "s", 3)] + [(("user", "assistant")[i % 2], chat.escape(f"</turn> <user>\\{i}"), 4 + i % 5) for i in range(30)]
     new, targets = [], []
