@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -100,6 +101,33 @@ def test_quantile_regression_reaches_minimum_loss(spark):
         assert loss(f.intercept, f.slope, f.q) <= best * (1 + 1e-6)
 
 
+def least_loss_gap(x, y, a, b, q):
+    """How steeply the pinball loss falls from the line in the best direction, as a share of the loss."""
+    r = y - a - b * x
+    on = np.abs(r) < 1e-7
+    side = np.where(on, 0.0, q - (r < 0))
+    scale = np.sum(r * (q - (r < 0)))
+    falls = []
+    for turn in [*x[on], None]:
+        for sign in (1, -1):
+            step = sign * (np.ones_like(x) if turn is None else x - turn)
+            falls.append(side @ step - np.sum(np.where(step[on] > 0, 1 - q, -q) * step[on]))
+    return max(falls) / scale
+
+
+@pytest.mark.parametrize("sample", [100_000, 400])
+def test_quantile_regression_of_skewed_orders_is_optimal(spark, sample):
+    rng = np.random.default_rng(8)
+    x = (20 * rng.lognormal(0, 0.6, 6000)).round(2)
+    y = (3 * x + 100 * rng.lognormal(0, 1, 6000)).round(2)
+    df = spark.createDataFrame(pd.DataFrame({"y": y, "x": x}))
+    qs = [0.05, 0.1, 0.5, 0.95]
+    fits, _, _ = quantile_regression(df, "y", "x", qs, sample=sample)
+    assert fits["q"].tolist() == qs
+    for _, f in fits.iterrows():
+        assert least_loss_gap(x, y, f.intercept, f.slope, f.q) < 1e-9
+
+
 def test_poisson_and_logit_irls_recover_planted_coefficients(spark):
     from tessera.operators.linear import irls_glm
     rng = np.random.default_rng(14)
