@@ -1,6 +1,9 @@
 import numpy as np
+import pandas as pd
 
+from tessera.operators.nearest import nearest_rows
 from tessera.plans.causal import nearest_match, simplex_least_squares
+from tessera.plans.learning import smote
 
 
 def test_nearest_match_equals_brute_force(spark):
@@ -43,3 +46,40 @@ def test_adjusted_estimators_recover_planted_effect(spark):
     assert abs(eff["naive"] - 0.7) > 0.5
     for k in ("ipw", "outcome_regression", "doubly_robust"):
         assert abs(eff[k] - 0.7) < 0.15, (k, eff[k])
+
+
+def test_nearest_rows_equal_brute_force(spark):
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(5000, 3)) * [1, 5, 0.2]
+    points[:900] = points[0]
+    points[900:1500, 0] = 0.0
+    table = pd.DataFrame(points, columns=list("abc")).assign(key=[f"k{i:04d}" for i in range(5000)])
+    found = []
+    for parts in (2, 16):
+        df = spark.createDataFrame(table).repartition(parts)
+        rows = nearest_rows(df, "key", list("abc"), 5, cell_rows=200).collect()
+        found.append({r["key"]: [(n["key"], n["far"]) for n in r["near"]] for r in rows})
+        assert len(rows) == 5000
+    assert found[0] == found[1]
+    for i in range(5000):
+        far = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        near = found[0][f"k{i:04d}"]
+        assert len({k for k, _ in near} - {f"k{i:04d}"}) == 5
+        assert np.allclose([d for _, d in near], np.sort(np.delete(far, i))[:5])
+        assert np.allclose([far[int(k[1:])] for k, _ in near], [d for _, d in near])
+
+
+def test_synthetic_rows_lie_between_nearest_neighbours(spark):
+    rng = np.random.default_rng(13)
+    points = rng.normal(size=(1500, 3))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    df = spark.createDataFrame(pd.DataFrame(points, columns=list("abc")).assign(key=[f"k{i:04d}" for i in range(1500)]))
+    new = smote(df, "key", list("abc"), 1000).toPandas().to_numpy()
+    assert len(new) == 1000
+    far = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    near = np.argsort(far, axis=1)[:, 1:6]
+    ends = points[near]
+    along = ends - points[:, None]
+    for p in new:
+        u = np.clip(((p - points[:, None]) * along).sum(axis=2) / (along ** 2).sum(axis=2), 0, 1)
+        assert np.abs(points[:, None] + u[..., None] * along - p).max(axis=2).min() < 1e-6
