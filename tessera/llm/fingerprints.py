@@ -1,15 +1,16 @@
 """I-Match fingerprints that survive edits, in DataFrame expressions only.
 
 Terms that occur in neither too few nor too many documents identify a text.
-That lexicon is split at random into subsets; for each, the document's distinct
-terms in it, sorted, are hashed. An edit changes the hashes of those subsets
-that hold a changed term and leaves the others, so the share of equal hashes
-tells how alike two texts are.
+That lexicon is split at random into subsets, and two texts agree on a subset if
+they hold the same terms of it. An edit changes the subsets that hold a changed
+term and leaves the others, so the share of equal subsets tells how alike two
+texts are.
 
 The number of subsets doubles with the number of a document's terms, so that a
 subset holds one or two of them in a short text and in a long one. A fingerprint
-has hashes at this level and the next coarser one, because an edit can move a
-text across the border between two levels.
+keeps the hashed terms of the first subsets. As each doubling divides every
+subset in two, they also tell the subsets of all finer levels, and a text can be
+compared with one that has many more terms.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ def build_lexicon(docs: DataFrame, rarest: float = 5e-4, commonest: float = 0.1)
     return whole.agg(packed["bits"].alias("lexicon")).checkpoint()
 
 
+def _subset(term: Column, parts: Column) -> Column:
+    return F.pmod(F.shiftrightunsigned(term, SLOT_BITS + 1), parts)
+
+
 def add_fingerprint(rows: DataFrame, text: str, lexicon: DataFrame, name: str) -> DataFrame:
-    """Add a struct (parts, fine, coarse): number of subsets of the lexicon, and hashes of the first of them at two levels.
+    """Add a struct (parts, terms): number of subsets of the lexicon, and the text's hashed terms in the first of them.
 
     A text without terms in the lexicon is identified by all its terms.
     """
@@ -58,48 +63,33 @@ def add_fingerprint(rows: DataFrame, text: str, lexicon: DataFrame, name: str) -
         word = F.get("_lexicon", F.shiftright(t.bitwiseAND((1 << SLOT_BITS) - 1), 6).cast("int"))
         return F.getbit(word, t.bitwiseAND(63).cast("int")) == 1
 
-    def subset(t: Column, parts: str) -> Column:
-        return F.pmod(F.shiftrightunsigned(t, SLOT_BITS + 1), F.col(parts))
-
-    rows = (rows.withColumn("_all", terms(F.col(text))).withColumn("_lexicon", lexicon.scalar())
+    rows = (rows.withColumn("_all", terms(F.coalesce(text, F.lit("")))).withColumn("_lexicon", lexicon.scalar())
             .withColumn("_in", F.filter("_all", member)).drop("_lexicon")
             .withColumn("_terms", F.sort_array(F.when(F.size("_in") > 0, F.col("_in")).otherwise(F.col("_all"))))
-            .withColumn("_fine", F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.size("_terms"), F.lit(1))))).cast("long"))
-            .withColumn("_coarse", F.greatest(F.shiftright("_fine", 1), F.lit(1))))
-
-    def hashed(rows: DataFrame, parts: str) -> DataFrame:
-        held = F.filter("_terms", lambda t: subset(t, parts) < SUBSETS)
-        return rows.withColumn("_held", held).withColumn(f"{parts}_hashes", F.transform(
-            F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.xxhash64(F.filter("_held", lambda t: subset(t, parts) == i))))
-
-    rows = hashed(hashed(rows, "_fine"), "_coarse")
-    rows = rows.withColumn(name, F.struct(F.col("_fine").alias("parts"), F.col("_fine_hashes").alias("fine"),
-                                          F.col("_coarse_hashes").alias("coarse")))
-    return rows.drop("_all", "_in", "_terms", "_held", "_fine", "_coarse", "_fine_hashes", "_coarse_hashes")
+            .withColumn("_parts", F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.size("_terms"), F.lit(1))))).cast("long")))
+    held = F.filter("_terms", lambda t: _subset(t, F.col("_parts")) < SUBSETS)
+    return (rows.withColumn(name, F.struct(F.col("_parts").alias("parts"), held.alias("terms")))
+            .drop("_all", "_in", "_terms", "_parts"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes (0 to 1) among the subsets that hold a term of either text, at the finest common level.
+    """Share of equal subsets (0 to 1) among those that hold a term of either text, at the level of the text with more terms.
 
-    Texts whose numbers of terms differ by more than that get 0, and two texts without terms 1.
+    Two texts without terms get 1.
     """
-    empty = F.xxhash64(F.array().cast("array<bigint>"))
-
-    def share(x: Column, y: Column) -> Column:
-        pairs = F.filter(F.arrays_zip(x.alias("x"), y.alias("y")), lambda p: (p["x"] != empty) | (p["y"] != empty))
-        return F.coalesce(F.size(F.filter(pairs, lambda p: p["x"] == p["y"])) / F.nullif(F.size(pairs), F.lit(0)), F.lit(1.0))
-
     x, y = F.col(a), F.col(b)
-    return (F.when(x["parts"] == y["parts"], share(x["fine"], y["fine"]))
-            .when(x["parts"] == 2 * y["parts"], share(x["coarse"], y["fine"]))
-            .when(2 * x["parts"] == y["parts"], share(x["fine"], y["coarse"])).otherwise(0.0))
+    parts = F.greatest(x["parts"], y["parts"])
+    held = lambda f: F.filter(f["terms"], lambda t: _subset(t, parts) < SUBSETS)
+    subsets = lambda found: F.size(F.array_distinct(F.transform(found, lambda t: _subset(t, parts))))
+    every = subsets(F.array_union(held(x), held(y)))
+    changed = subsets(F.array_union(F.array_except(held(x), held(y)), F.array_except(held(y), held(x))))
+    return F.coalesce((every - changed) / F.nullif(every, F.lit(0)), F.lit(1.0))
 
 
 def written(fingerprint: str) -> Column:
     """A fingerprint as text, to store or compare for equality."""
     f = F.col(fingerprint)
-    code = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), ".")
-    return F.concat_ws(":", f["parts"], code(f["fine"]), code(f["coarse"]))
+    return F.concat_ws(":", f["parts"], F.array_join(F.transform(f["terms"], lambda t: F.lower(F.hex(t))), "."))
 
 
 def with_next(docs: DataFrame, columns: list[str], name: str) -> DataFrame:

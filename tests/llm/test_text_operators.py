@@ -181,6 +181,23 @@ def test_fingerprints(docs):
     assert (rows.fillna({"text": ""}).groupby("text")["code"].nunique() == 1).all() and (rows["same"] == 1).all()
 
 
+def test_fingerprints_of_repeated_lines_with_a_richer_end(spark):
+    """Made-up texts: eight words over and over, and the same with 24 other words at the end."""
+    rows = []
+    for i in range(40):
+        line = " ".join(f"line{i}x{j}" for j in range(8))
+        end = " ".join(f"end{i}x{j}" for j in range(24))
+        rows.append((i, f"{line} " * 9, f"{line} " * 9 + end, end))
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, end string")
+    lexicon = fingerprints.build_lexicon(table.select("text").unionByName(table.select(table["edited"].alias("text"))))
+    for name in ("text", "edited", "end"):
+        table = fingerprints.add_fingerprint(table, name, lexicon, f"{name}_print")
+    found = table.select(fingerprints.likeness("text_print", "edited_print").alias("near"),
+                         fingerprints.likeness("edited_print", "text_print").alias("back"),
+                         fingerprints.likeness("text_print", "end_print").alias("strange")).toPandas()
+    assert (found["near"] > 0).sum() >= 28 and (found["near"] == found["back"]).all() and (found["strange"] == 0).all()
+
+
 def test_next_document_in_order(docs):
     rows = sorted(docs.filter("doc_id is not null").select("doc_id", "text").distinct().collect(), key=lambda r: r["doc_id"])
     table = docs.filter("doc_id is not null").select("doc_id", "text").distinct()
