@@ -11,6 +11,7 @@ sequences are taken apart to fill the gaps of the others.
 from __future__ import annotations
 
 import base64
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 #: The usual split of byte-level BPE vocabularies, written with possessive quantifiers.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+STEP = 0x9E3779B97F4A7C15  # spreads consecutive numbers over all 64-bit integers
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -38,14 +40,23 @@ def load_encoding(ranks_file: str):
 
 
 def token_ids(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
-    """doc_id and ids (little-endian unsigned 32-bit) of every whole text, closed by ``end_id``; null text is empty."""
+    """doc_id and ids (little-endian unsigned 32-bit) of every whole text, closed by ``end_id``; null text is empty.
+
+    ``deal`` is a hash of the row. Repeats of a row are numbered within their partition, so that each has its own.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks_file)
+        repeats: Counter[int] = Counter()
+
+        def numbered(deal: int) -> int:
+            repeats[deal] += 1
+            return (deal + (repeats[deal] - 1) * STEP + (1 << 63)) % (1 << 64) - (1 << 63)
+
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "deal": part["deal"], "ids": [
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "deal": [numbered(d) for d in part["deal"].tolist()], "ids": [
                     np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4").tobytes()
                     for text in part["text"]]})
 

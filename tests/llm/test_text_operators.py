@@ -61,6 +61,12 @@ def test_packing_keeps_every_token_once(docs):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum().tolist()[:-1]] and rows["length"].sum() <= 64
 
 
+def test_repeated_rows_are_packed_in_many_groups(spark):
+    table = spark.createDataFrame([(None, "the same text")] * 600, "doc_id long, text string").repartition(3)
+    pieces = packing.pack_documents(table, jobs.tokenizer_file("byte_bpe_50k.tiktoken"), group_docs=50).toPandas()
+    assert len(pieces) == 600 and (pieces["sequence_id"] // (1 << 32)).value_counts().max() <= 100
+
+
 def test_packing_of_random_lengths():
     rng = np.random.default_rng(1)
     for n in (0, 1, 7, 300):
