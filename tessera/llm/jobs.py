@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, credentials, fingerprints, language, mixing, neighbours, packing, quality, similarity, token_counts
+from tessera.llm import (chat, clusters, credentials, fingerprints, language, mixing, neighbours, packing, prefix_trie, quality, rules,
+                         similarity, token_counts)
+from tessera.llm.steps import stored
 from tessera.session import ensure_checkpoint_dir
 
 
@@ -95,3 +97,30 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similarity.near_duplicates(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after three rounds of k-means with 16 centroids, and how tight the clusters are."""
+    vectors, centroids = clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    vectors = stored(vectors)
+    digests = spark.createDataFrame([(i, clusters.centroid_digest(c)) for i, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    tightness = vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = tightness.agg(F.sum("cluster_inertia").alias("inertia"))
+    about = tightness.crossJoin(whole).join(digests, "cluster")  # one row per cluster
+    return vectors.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the quality rules, and the figures behind the two most basic ones."""
+    docs = _table(spark, folder, "documents")
+    report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = rules.judge_texts(docs, rules.order_rules(docs), report)
+    return judged.select("doc_id", *report, rules.base_failed().alias("base_failed"), "kept")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share or have alone, what caching it saves, and a digest of those that end there."""
+    nodes, ends = prefix_trie.conversation_trie(turns, conversations)
+    return nodes.join(prefix_trie.digest_ends(ends), "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
