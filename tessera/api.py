@@ -4,7 +4,7 @@ Each name is a DataFrame-in, DataFrame-out function (or a column helper);
 the jobs in ``tessera.plans`` are compositions of these.
 """
 
-from tessera.functions.columns import days_between, haversine_km, micros, month_start, uniform01
+from tessera.functions.columns import days_between, haversine_km, micros, month_start, parse_timestamp, uniform01
 from tessera.operators.kendall import kendall_tau_b
 from tessera.operators.linear import gram, irls_glm, ols
 from tessera.operators.quantiles import approx_quantiles, quantile_columns, quantiles, ranked_values
@@ -17,8 +17,8 @@ from tessera.operators.stats import (assign_treatment, calibration_report, class
                                      top_terms, undersample)
 from tessera.operators.tabular import (clip, count_distinct, crosstab, date_parts, derive, distinct_sorted_join,
                                        drop_missing, fill_missing, filter_rows, group_agg, group_transform,
-                                       inner_join, left_join, nth_per_group, parse_timestamp, pivot, quantile_bins,
-                                       quantile_filter, read_csv_table, recode, resample, top_k, union_all, unpivot,
+                                       inner_join, left_join, nth_per_group, pivot, quantile_bins,
+                                       quantile_filter, recode, resample, top_k, union_all, unpivot,
                                        value_counts, write_result)
 from tessera.operators.timeseries import cumulative, dense_calendar, lag_diff, rolling_mean
 from tessera.plans.causal import ate_estimators, nearest_match, propensity, simplex_least_squares
@@ -39,11 +39,12 @@ from tessera.plans.regression import clustered_ols, ols_table, quantile_regressi
 from tessera.plans.segmentation import best_kmeans, correlation_pca, isolation_forest, standardize
 from tessera.plans.survival import cox_ph_1d, kaplan_meier
 from tessera.plans.text import association_rules, term_counts, tfidf
+from tessera.sources.feeds import import_feed, write_feed
 from tessera.sources.tables import read_table
 
 # Names of the operator families, as a data team would look them up.
 OPERATORS = {
-    "sources": ["read_table", "read_csv_table", "write_result"],
+    "sources": ["read_table", "import_feed", "write_feed", "write_result"],
     "projection": ["derive", "filter_rows", "drop_missing", "fill_missing", "recode", "first_per_key",
                    "quantile_filter", "sample_n"],
     "joins": ["inner_join", "left_join", "keep_top_groups", "nearest_match"],

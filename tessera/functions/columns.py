@@ -42,6 +42,18 @@ def micros(ts) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
+def parse_timestamp(text, fmt: str | None = None, strict: bool = False) -> Column:
+    """Text to a timestamp without time zone; null where it does not fit, or an error with ``strict``.
+
+    The clock time in the text is kept, also where the session's zone skips it.
+    """
+    t = col(text)
+    if fmt is None:
+        return t.cast("timestamp_ntz") if strict else t.try_cast("timestamp_ntz")
+    exact = F.to_timestamp_ntz(t, F.lit(fmt))
+    return exact if strict else F.when(F.try_to_timestamp(t, F.lit(fmt)).isNotNull(), exact)
+
+
 def month_start(ts) -> Column:
     return F.trunc(F.to_date(col(ts)), "month")
 

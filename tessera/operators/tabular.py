@@ -29,11 +29,6 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
         w.format(fmt).save(path)
 
 
-def read_csv_table(spark, path: str, schema) -> DataFrame:
-    """Header CSV with a declared schema; quoted fields may span lines (review text)."""
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-
-
 # ---------------------------------------------------------------- projections, filters, sampling
 
 def derive(df: DataFrame, exprs: dict[str, Column], drop: list[str] | None = None,
@@ -184,14 +179,6 @@ def union_all(df: DataFrame, other: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scalar functions
 
-def parse_timestamp(col: str, fmt: str | None = None, strict: bool = False) -> Column:
-    """Text to a zone-less timestamp; null on bad input unless ``strict``."""
-    if strict:
-        return F.to_timestamp_ntz(F.col(col), F.lit(fmt)) if fmt else F.col(col).cast("timestamp_ntz")
-    return F.try_to_timestamp(F.col(col), F.lit(fmt)).cast("timestamp_ntz") if fmt else \
-        F.expr(f"try_cast({col} AS TIMESTAMP_NTZ)")
-
-
 def date_parts(df: DataFrame, ts: str) -> DataFrame:
     t = F.col(ts)
     return df.withColumns({f"{ts}_date": F.to_date(t), f"{ts}_month": F.trunc(F.to_date(t), "month"),
