@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.arima import additive_decompose, adf_test, fit_arima111, forecast_arima111
+from tessera.operators.stl import stl
 from tessera.operators.timeseries import dense_calendar, week_ending_sunday
 from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
@@ -87,34 +88,6 @@ def holidays(years: range) -> list[dt.date]:
     return out
 
 
-def robust_stl(y: np.ndarray, period: int = 7, outer: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seasonal-trend split with robustness weights: weighted phase medians and a weighted moving trend."""
-    n = len(y)
-    w = np.ones(n)
-    trend = np.full(n, np.mean(y))
-    seasonal = np.zeros(n)
-    for _ in range(outer):
-        for _ in range(2):
-            det = y - trend
-            phase = np.zeros(period)
-            for i in range(period):
-                idx = np.arange(i, n, period)
-                ww = w[idx]
-                phase[i] = np.sum(ww * det[idx]) / max(ww.sum(), 1e-12)
-            phase -= phase.mean()
-            seasonal = phase[np.arange(n) % period]
-            adj = y - seasonal
-            win = 2 * period + 1
-            half = win // 2
-            trend = np.array([np.sum(w[max(0, t - half):t + half + 1] * adj[max(0, t - half):t + half + 1])
-                              / max(np.sum(w[max(0, t - half):t + half + 1]), 1e-12) for t in range(n)])
-        resid = y - trend - seasonal
-        h = 6 * np.median(np.abs(resid)) or 1.0
-        u = np.clip(np.abs(resid) / h, 0, 1)
-        w = (1 - u ** 2) ** 2
-    return trend, seasonal, y - trend - seasonal
-
-
 def additive_design(days: pd.Series, t0: pd.Timestamp, span: float, hol: set, knots: np.ndarray) -> np.ndarray:
     t = (pd.to_datetime(days) - t0).dt.days.to_numpy(float) / span
     cols = [np.ones(len(t)), t] + [np.maximum(0.0, t - k) for k in knots]
@@ -143,7 +116,7 @@ def daily_orders_per_state_forecast(spark: SparkSession, root: str, h: int = 30,
         pdf = pdf.sort_values("day")
         y = pdf["orders"].to_numpy(float)
         state = pdf["customer_state"].iloc[0]
-        trend, seas, resid = robust_stl(y)
+        trend, seas, resid = stl(y)
         days = pd.to_datetime(pdf["day"])
         t0 = days.iloc[0]
         span = max((days.iloc[-1] - t0).days, 1)
