@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.views import first_review, order_dates
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.tables import IDENTIFIERS, MARKETPLACE_TABLES, Tables, read_table
+from tessera.sources.versioned import VersionedTable
 
 
 def validate_table(spark: SparkSession, root: str, name: str, out_dir: str) -> dict:
@@ -47,9 +48,9 @@ LOAD_VALIDATED_TABLES_SQL = " UNION ALL ".join(
 
 # ---------------------------------------------------------------- per-order features
 
-FEATURE_COLUMNS = ["order_id", "customer_unique_id", "order_status", "purchase_ts", "purchase_month", "n_items",
-                   "items_price", "items_freight", "items_weight_g", "payment_value", "review_score",
-                   "delivery_days", "is_late"]
+FEATURES = ("order_id string, customer_unique_id string, order_status string, purchase_ts timestamp_ntz, purchase_month date, "
+            "n_items bigint, items_price double, items_freight double, items_weight_g double, payment_value double, "
+            "review_score int, delivery_days double, is_late int")
 
 
 def order_features(purchases: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame,
@@ -81,21 +82,16 @@ def order_features_from(spark: SparkSession, root: str) -> DataFrame:
     return order_features(t.purchases, t.order_items, t.products, t.order_payments, t.order_reviews, t.customers)
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    """Write partitioned by purchase_month, replacing only the months present in ``df``."""
-    (df.repartition("purchase_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("purchase_month").parquet(path))
-
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+def feature_store(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored feature table, one part per purchase month."""
+    return VersionedTable(spark, path, FEATURES, "date_format(purchase_month, 'yyyy-MM')")
 
 
 def order_features_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the per-order feature table, store it by purchase month and return the stored rows."""
-    path = out_dir or work_dir(spark, "order_features")
-    write_features(order_features_from(spark, root), path)
-    return read_features(spark, path)
+    """Build the per-order feature table, store it by purchase month in the place of an earlier one, and return the stored rows."""
+    store = feature_store(spark, out_dir or work_dir(spark, "order_features"))
+    store.replace(order_features_from(spark, root), None, batch=0)
+    return store.read()
 
 
 ORDER_FEATURES_BUILD_SQL = """
@@ -123,52 +119,14 @@ LEFT JOIN r USING (order_id)
 
 # ---------------------------------------------------------------- incremental upsert of the feature table
 
-def committed_batches(spark: SparkSession, store: str) -> set:
-    """Batch ids recorded as committed in the store (empty for a new store)."""
-    try:
-        return {r[0] for r in spark.read.parquet(f"{store}/_commits").select("batch_id").distinct().collect()}
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return set()
-        raise
-
-
-def merge_order_batch(spark: SparkSession, store: str, batch_id: int, purchases: DataFrame, items: DataFrame,
-                      products: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame,
-                      commit: bool = True) -> None:
+def merge_order_batch(store: VersionedTable, batch_id: int, purchases: DataFrame, items: DataFrame, products: DataFrame,
+                      payments: DataFrame, reviews: DataFrame, customers: DataFrame, commit: bool = True) -> None:
     """Merge one batch of orders into the stored feature table, keyed by order_id.
 
-    The batch carries every row of its orders. Their features are recomputed,
-    and each purchase month touched by the batch (the new months of its
-    orders and the months where those orders were stored before) is rebuilt
-    as (stored rows of other orders) + (recomputed rows) and overwritten as a
-    whole partition. The rebuilt months are checkpointed first, so the write
-    never reads the files it replaces. Reapplying a batch gives the same
-    table; the commit record is written last, after the data.
+    The batch carries every row of its orders. Their features are recomputed and
+    take the place of the stored ones, also where an order moves to another
+    month. Until the batch is committed, the table is as before; a repeated batch changes nothing.
     """
-    from tessera.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    fresh = order_features(purchases, items, products, payments, reviews, customers)
-    keys = fresh.select("order_id")
-    has_store = bool(committed_batches(spark, store)) or _exists(spark, f"{store}/data")
-    if has_store:
-        current = read_features(spark, f"{store}/data")
-        moved = current.join(keys, "order_id", "left_semi").select("purchase_month")
-        months = fresh.select("purchase_month").union(moved).distinct()
-        keep = current.join(F.broadcast(months), "purchase_month", "left_semi").join(keys, "order_id", "left_anti")
-        rebuilt = keep.unionByName(fresh).checkpoint(eager=True)
-    else:
-        rebuilt = fresh
-    write_features(rebuilt, f"{store}/data")
-    if commit:
-        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(f"{store}/_commits")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
+    ensure_checkpoint_dir(store.spark)
+    fresh = order_features(purchases, items, products, payments, reviews, customers).checkpoint()
+    store.upsert(fresh, ["order_id"], batch_id, commit)
