@@ -78,7 +78,7 @@ def test_knn_imputation_matches_brute_force(spark):
     rows.append(("p999", float("nan"), float("nan"), float("nan"), float("nan")))
     df = spark.createDataFrame(rows, "product_id string, a double, b double, c double, d double") \
         .replace(float("nan"), None)
-    got = knn_impute(df, "product_id", ["a", "b", "c", "d"], query_block=7, donor_block=13).toPandas() \
+    got = knn_impute(df, "product_id", ["a", "b", "c", "d"], cell_rows=7).toPandas() \
         .sort_values("product_id")
     want = pd.DataFrame(brute_knn(rows), columns=["product_id", "a", "b", "c", "d"]).sort_values("product_id")
     assert np.allclose(got[["a", "b", "c", "d"]].to_numpy(float), want[["a", "b", "c", "d"]].to_numpy(float),
