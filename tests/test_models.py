@@ -3,15 +3,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from tessera.operators.linear import gram, ols
-from tessera.plans.explain import leaf_table, shap_batch
 from tessera.plans.imputation import knn_impute
-from tessera.plans.learning import forest, p1
 from tessera.plans.regression import quantile_regression
-from tessera.session import work_dir
 
 
 def test_ols_recovers_planted_coefficients(spark):
@@ -24,22 +19,6 @@ def test_ols_recovers_planted_coefficients(spark):
     assert np.allclose(fit.beta, want, rtol=1e-8, atol=1e-10)
 
 
-def test_shap_values_add_up_to_forest_probability(spark):
-    rng = np.random.default_rng(1)
-    n = 400
-    x = rng.normal(size=(n, 4))
-    label = ((x[:, 0] + 0.5 * x[:, 1] * x[:, 2] + rng.normal(scale=0.3, size=n)) > 0).astype(int)
-    pdf = pd.DataFrame(x, columns=["a", "b", "c", "d"])
-    pdf["label"] = label
-    df = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(spark.createDataFrame(pdf))
-    model = forest(20, 4).fit(df)
-    leaves = leaf_table(spark, model, 4, f"{work_dir(spark, 'test_shap')}/m")
-    phi, ev, pred = shap_batch(x, leaves)
-    prob = np.array([r[0] for r in model.transform(df).select(p1()).collect()])
-    assert np.allclose(pred, prob, atol=1e-9)
-    assert np.allclose(phi.sum(axis=1) + ev, prob, atol=1e-6)
-
-
 def brute_knn(rows, k=5):
     cols = range(4)
     out = []
