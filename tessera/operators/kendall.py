@@ -1,16 +1,10 @@
 """Exact Kendall tau-b without an all-pairs join.
 
-S = sum over pairs of sign(dx) sign(dy) is split by x range slices:
-
-* pairs inside one x slice are counted by a sweep over x with a Fenwick tree
-  on y ranks, one task per slice;
-* pairs across x slices are counted by a sweep over y range slices with a
-  Fenwick tree over the x-slice number, one task per y slice, plus the
-  contribution of earlier y slices taken from a small (y slice, x slice)
-  count table.
-
-Rows are first collapsed to distinct (x, y) cells with counts, so repeated
-values cost nothing, and no task holds more than one range slice.
+Rows are first counted by distinct (x, y). In the order of (x, y), a pair is
+discordant when the order of (y, x) has it the other way round, an inversion; ties
+in x or y never are. Both orders are cut into slices, so that a value of x or y with half
+of all rows still spreads over many tasks. Inversions inside a slice of either
+order are counted by merging, those between slices from a small table of rows per pair of slices.
 """
 
 from __future__ import annotations
@@ -19,96 +13,62 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
 
-class _Fenwick:
-    def __init__(self, n: int):
-        self.n = n
-        self.t = np.zeros(n + 1, dtype=np.float64)
-
-    def add(self, i: int, v: float) -> None:
-        i += 1
-        while i <= self.n:
-            self.t[i] += v
-            i += i & -i
-
-    def prefix(self, i: int) -> float:
-        """Sum of entries 0 .. i - 1."""
-        s = 0.0
-        while i > 0:
-            s += self.t[i]
-            i -= i & -i
-        return s
+def inversions(place: np.ndarray, weight: np.ndarray) -> float:
+    """Sum of the weight products of all pairs in which the former element has the greater place; places are distinct.
 
-
-def _sweep(order_key: np.ndarray, other_rank: np.ndarray, weight: np.ndarray, size: int) -> float:
-    """Sum of w_p w_q sign(other_p - other_q) over pairs with order_key_q < order_key_p."""
-    idx = np.lexsort((other_rank, order_key))
-    ok, orank, w = order_key[idx], other_rank[idx], weight[idx]
-    fw = _Fenwick(size)
-    inserted = 0.0
+    As in a merge sort, halves of blocks meet in the order of their places, but all blocks of a size at once.
+    """
+    at = np.argsort(place)  # positions, from the smallest place on
     total = 0.0
-    i, m = 0, len(ok)
-    while i < m:
-        j = i
-        while j < m and ok[j] == ok[i]:
-            j += 1
-        for k in range(i, j):
-            below = fw.prefix(int(orank[k]))
-            at_or_below = fw.prefix(int(orank[k]) + 1)
-            total += w[k] * (below - (inserted - at_or_below))
-        for k in range(i, j):
-            fw.add(int(orank[k]), w[k])
-            inserted += w[k]
-        i = j
-    return total
+    for bit in range(max(len(at) - 1, 0).bit_length()):
+        block = at >> (bit + 1)
+        order = np.argsort(block, kind="stable")
+        right, block, w = (at[order] >> bit) & 1 == 1, block[order], weight[at[order]]
+        left = np.cumsum(np.where(right, 0.0, w))
+        last = np.searchsorted(block, block, "right") - 1
+        total += (w * (left[last] - left))[right].sum()
+    return float(total)
 
 
 def kendall_tau_b(df: DataFrame, x: str, y: str, slices: int | None = None) -> float:
+    """Tau-b of two columns; rows with a null do not count. NaN if either column has only one value."""
     spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or min(512, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cells = (df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
              .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-             .agg(F.count(F.lit(1)).cast("double").alias("c")))
+             .agg(F.count(F.lit(1)).cast("double").alias("n")))
     ensure_checkpoint_dir(spark)
     # Slice numbers come from sampled range bounds; checkpointing fixes them for every later pass.
-    cells = cells.repartitionByRange(slices, "x").withColumn("xs", F.spark_partition_id()) \
-                 .repartitionByRange(slices, "y").withColumn("ys", F.spark_partition_id()).checkpoint(eager=True)
-
-    def within_x(pdf: pd.DataFrame) -> pd.DataFrame:
-        yr = pd.factorize(pdf["y"], sort=True)[0]
-        s = _sweep(pdf["x"].to_numpy(), yr, pdf["c"].to_numpy(), int(yr.max()) + 1 if len(yr) else 1)
-        return pd.DataFrame({"s": [s]})
-
-    def across_x(pdf: pd.DataFrame) -> pd.DataFrame:
-        s = _sweep(pdf["y"].to_numpy(), pdf["xs"].to_numpy(), pdf["c"].to_numpy(), slices)
-        # _sweep counts sign(xs_p - xs_q) including equal slices as 0, which is what we need here.
-        return pd.DataFrame({"s": [s]})
-
-    s_within = cells.groupBy("xs").applyInPandas(within_x, "s double").agg(F.sum("s")).first()[0] or 0.0
-    s_cross_local = cells.groupBy("ys").applyInPandas(across_x, "s double").agg(F.sum("s")).first()[0] or 0.0
-    # Pairs whose lower-y member lies in an earlier y slice.
-    counts = cells.groupBy("ys", "xs").agg(F.sum("c").alias("c"))
-    grid = cells.select("ys").distinct().select("ys", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("xs"))
-    tab = grid.join(counts, ["ys", "xs"], "left").fillna({"c": 0.0})
-    w_prev = Window.partitionBy("xs").orderBy("ys").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = tab.select("ys", "xs", F.coalesce(F.sum("c").over(w_prev), F.lit(0.0)).alias("e"))
-    w_x = Window.partitionBy("ys").orderBy("xs")
-    off = earlier.select("ys", "xs",
-                         (F.coalesce(F.sum("e").over(w_x.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-                          - F.coalesce(F.sum("e").over(w_x.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)))
-                         .alias("off"))
-    s_cross_prev = tab.join(off, ["ys", "xs"]).agg(F.sum(F.col("c") * F.col("off"))).first()[0] or 0.0
-    stats = cells.agg(F.sum("c").alias("n")).first()
-    n = stats["n"] or 0.0
-    tx = cells.groupBy("x").agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2)).first()[0] or 0.0
-    ty = cells.groupBy("y").agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2)).first()[0] or 0.0
-    n0 = n * (n - 1) / 2
-    denom = math.sqrt((n0 - tx) * (n0 - ty)) if n0 > tx and n0 > ty else 0.0
-    if denom == 0:
+    cells = (cells.repartitionByRange(slices, "x", "y").withColumn("xs", F.spark_partition_id())
+             .repartitionByRange(slices, "y", "x").withColumn("ys", F.spark_partition_id()).checkpoint())
+
+    def count(order: list[str]):
+        def run(t: pd.DataFrame) -> pd.DataFrame:
+            t = t.sort_values(order, ignore_index=True)
+            place = np.empty(len(t), np.int64)
+            place[np.lexsort((t["x"], t["y"]))] = np.arange(len(t))
+            return pd.DataFrame({"found": [inversions(place, t["n"].to_numpy())]})
+        return run
+
+    inside = cells.groupBy("xs").applyInPandas(count(["x", "y"]), "found double").unionByName(
+        cells.groupBy("ys").applyInPandas(count(["xs", "y", "x"]), "found double")).agg(F.sum("found")).first()[0] or 0.0
+    table = np.zeros((slices, slices))
+    for xs, ys, n in cells.groupBy("xs", "ys").agg(F.sum("n")).collect():
+        table[xs, ys] = n
+    beyond = table[:, ::-1].cumsum(axis=1)[:, ::-1] - table  # in the same slice of x, at a later slice of y
+    earlier = beyond.cumsum(axis=0) - beyond
+    discordant = inside + (table * earlier).sum()
+
+    pairs = F.sum(F.col("n") * (F.col("n") - 1) / 2)
+    n = table.sum()
+    all_pairs, same = n * (n - 1) / 2, cells.agg(pairs).first()[0] or 0.0
+    same_x, same_y = (cells.groupBy(c).agg(F.sum("n").alias("n")).agg(pairs).first()[0] or 0.0 for c in ("x", "y"))
+    if all_pairs in (same_x, same_y):
         return float("nan")
-    return float((s_within + s_cross_local + s_cross_prev) / denom)
+    return float((all_pairs - same_x - same_y + same - 2 * discordant) / math.sqrt((all_pairs - same_x) * (all_pairs - same_y)))

@@ -2,8 +2,9 @@ import itertools
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.operators.kendall import kendall_tau_b
+from tessera.operators.kendall import inversions, kendall_tau_b
 from tessera.operators.running import auc_table, midranks
 
 
@@ -26,6 +27,23 @@ def test_kendall_matches_brute_force(spark):
         assert abs(kendall_tau_b(df, "a", "b", slices) - brute_tau_b(x, y)) < 1e-12
 
 
+def test_kendall_with_one_value_on_half_of_the_rows(spark):
+    rng = np.random.default_rng(4)
+    x = np.where(rng.random(1500) < 0.5, 7, rng.integers(0, 40, 1500)).astype(float)
+    y = np.where(rng.random(1500) < 0.3, 50.0, np.round(x + rng.normal(0, 20, 1500), 1))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(None, 1.0), (1.0, None)], "a double, b double")
+    for slices in (1, 7):
+        assert abs(kendall_tau_b(df, "a", "b", slices) - brute_tau_b(x, y)) < 1e-12
+    assert math.isnan(kendall_tau_b(df.withColumn("b", F.lit(1.0)), "a", "b")) and math.isnan(kendall_tau_b(df.filter("false"), "a", "b"))
+
+
+def test_weighted_inversions():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 2, 5, 64, 101):
+        place, weight = rng.permutation(n), rng.integers(1, 9, n).astype(float)
+        assert inversions(place, weight) == sum(weight[i] * weight[j] for i in range(n) for j in range(i + 1, n) if place[i] > place[j])
+
+
 def test_midranks_and_auc(spark):
     rows = [(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1), (0, 0.5), (1, 0.95), (0, 0.2)]
     df = spark.createDataFrame(rows, "label int, score double")
