@@ -8,7 +8,6 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import quantile_columns
 from tessera.operators.relational import attach
+from tessera.operators.silhouette import silhouette
 from tessera.plans.views import first_review, line_totals, order_dates, order_value
 from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
@@ -110,7 +110,7 @@ def customer_cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     z = VectorAssembler(inputCols=["spend_z", "review_z", "days_z"], outputCol="features").transform(z).cache()
     model, _ = best_kmeans(z, "features")
     scored = model.transform(z).withColumn("cluster", F.col("prediction").cast("int"))
-    sil = ClusteringEvaluator(featuresCol="features", predictionCol="prediction").evaluate(scored)
+    sil, _ = silhouette(scored, ["spend_z", "review_z", "days_z"], "cluster")
     prof = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.avg("spend").alias("mean_spend"),
                                          F.avg("review").alias("mean_review"), F.avg("days").alias("mean_days"))
     meds = None
