@@ -9,15 +9,18 @@ distributed passes over one row per (group, distinct duration).
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import days_between
+from tessera.functions.distributions import norm_sf, reciprocal_sums
+from tessera.operators.quantiles import quantile_columns
 from tessera.operators.relational import attach
 from tessera.operators.running import prefix_sums
 from tessera.plans.views import order_value
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
@@ -96,19 +99,22 @@ SELECT customer_state, d AS duration, CAST(at_risk AS BIGINT) AS at_risk, CAST(e
 
 # ---------------------------------------------------------------- time to repurchase
 
-def repurchase_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per person: first order date and spend, days to the second order (event) or to the data end (censored)."""
+def repurchase_table(spark: SparkSession, root: str, by: str = "d") -> DataFrame:
+    """Per person: first order date and spend, days to the second order (event) or to the data end (censored).
+
+    Orders go by purchase date or, with ``by`` order_purchase_timestamp, also by its time; then by order_id.
+    """
     t = Tables(spark, root)
-    o = (t.purchases.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("d"))
+    o = (t.purchases.select("order_id", "customer_id", "order_purchase_timestamp", F.to_date("order_purchase_timestamp").alias("d"))
          .filter(F.col("d").isNotNull())
          .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
          .filter(F.col("customer_unique_id").isNotNull())
          .join(order_value(t.order_payments, "spend"), "order_id", "left"))
     last = o.agg(F.max("d").alias("_last"))
-    first = o.groupBy("customer_unique_id").agg(F.min(F.struct("d", "order_id", "spend")).alias("f"))
+    first = o.groupBy("customer_unique_id").agg(F.min(F.struct(F.col(by).alias("by"), "order_id", "d", "spend")).alias("f"))
     rest = o.join(first.select("customer_unique_id", F.col("f.order_id").alias("_first_id")), "customer_unique_id") \
             .filter(F.col("order_id") != F.col("_first_id"))
-    second = rest.groupBy("customer_unique_id").agg(F.min(F.struct("d", "order_id")).alias("s"))
+    second = rest.groupBy("customer_unique_id").agg(F.min(F.struct(F.col(by).alias("by"), "order_id", "d")).alias("s"))
     per = attach(first.join(second, "customer_unique_id", "left"), last)
     event = F.col("s").isNotNull()
     dur = F.when(event, F.datediff(F.col("s.d"), F.col("f.d"))).otherwise(F.datediff(F.col("_last"), F.col("f.d")))
@@ -122,7 +128,6 @@ def repurchase_survival(spark: SparkSession, root: str, out_dir: str | None = No
 
     Also writes the per-person survival table (``persons``) and the Cox hazard ratio of first spend (``cox``).
     """
-    from tessera.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     table = repurchase_table(spark, root).checkpoint(eager=True)
     write_outputs(spark, "repurchase_survival",
@@ -151,60 +156,78 @@ FROM q
 
 # ---------------------------------------------------------------- Cox proportional hazards, one covariate
 
-def cox_ph_1d(df: DataFrame, duration: str, event: str, x: str, iters: int = 30, standardize: bool = True
-              ) -> DataFrame:
-    """Cox fit of one covariate with Efron ties by Newton steps on per-duration risk sums.
+@dataclass(frozen=True)
+class CoxFit:
+    coef: float
+    std_err: float
+
+
+def fit_cox(df: DataFrame, duration: str, event: str, x: str, iters: int = 50) -> CoxFit:
+    """Cox model of one covariate with Efron ties, by Newton steps. Rows with a null do not count.
 
-    Each step aggregates exp(b x), x exp(b x) and x^2 exp(b x) per distinct
-    duration in Spark; the small per-duration table (one row per distinct
-    duration) is then reduced to the gradient and curvature.
+    Each step sums exp(b x), x exp(b x) and x^2 exp(b x) per distinct duration in
+    Spark. What the tied events of a duration add to the slope and curvature is
+    a closed form of these sums. Raises an error if the steps do not settle.
     """
-    d = df.filter(F.col(x).isNotNull() & F.col(duration).isNotNull()).select(duration, event, F.col(x).cast("double")
-                                                                            .alias("x"))
-    mom = d.agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).first()
-    mu, sd = (mom["m"], mom["s"]) if standardize and mom["s"] else (0.0, 1.0)
-    z = (F.col("x") - mu) / sd
+    d = df.select(F.col(duration).alias("t"), (F.col(event) == 1).alias("event"), F.col(x).cast("double").alias("x")).dropna()
+    mean, sd = d.agg(F.avg("x"), F.stddev_pop("x")).first()
+    if not sd:
+        raise ValueError(f"{x} needs at least two values")
+    z = (F.col("x") - mean) / sd
     beta = 0.0
-    info = 0.0
     for _ in range(iters):
-        e = F.exp(F.lit(beta) * z)
-        ev = F.col(event) == 1
-        per = (d.groupBy(duration).agg(
-            F.sum(e).alias("r0"), F.sum(z * e).alias("r1"), F.sum(z * z * e).alias("r2"),
-            F.sum(F.when(ev, e)).alias("d0"), F.sum(F.when(ev, z * e)).alias("d1"),
-            F.sum(F.when(ev, z * z * e)).alias("d2"), F.sum(F.when(ev, z)).alias("sx"),
-            F.count_if(ev).alias("nd")).orderBy(F.col(duration).desc()).toPandas())
-        per = per.fillna(0.0)
-        r0, r1, r2 = (np.cumsum(per[c].to_numpy()) for c in ("r0", "r1", "r2"))
-        grad, hess = 0.0, 0.0
-        for i in range(len(per)):
-            nd = int(per["nd"].iat[i])
-            if nd == 0:
-                continue
-            grad += per["sx"].iat[i]
-            for l in range(nd):
-                phi = l / nd
-                a0 = r0[i] - phi * per["d0"].iat[i]
-                a1 = r1[i] - phi * per["d1"].iat[i]
-                a2 = r2[i] - phi * per["d2"].iat[i]
-                grad -= a1 / a0
-                hess -= a2 / a0 - (a1 / a0) ** 2
-        info = -hess
-        step = grad / info if info else 0.0
-        beta += step
-        if abs(step) < 1e-10:
-            break
-    b = beta / sd
-    se = (1.0 / math.sqrt(info)) / sd if info > 0 else float("nan")
-    from tessera.functions.distributions import norm_sf
-    p = 2 * norm_sf(abs(b / se)) if se == se and se > 0 else float("nan")
+        e = F.exp(beta * z)
+        sums = d.groupBy("t").agg(
+            *[F.sum(z**i * e).alias(f"r{i}") for i in range(3)],
+            *[F.coalesce(F.sum(F.when(F.col("event"), z**i * e)), F.lit(0.0)).alias(f"d{i}") for i in range(3)],
+            F.coalesce(F.sum(F.when(F.col("event"), z)), F.lit(0.0)).alias("sum"), F.count_if("event").alias("n")).toPandas().sort_values("t", ascending=False)
+        at_risk = sums[["r0", "r1", "r2"]].cumsum().to_numpy()
+        tied = sums["n"].to_numpy() > 0
+        r0, r1, r2 = at_risk[tied].T
+        d0, d1, d2, total, n = sums.loc[tied, ["d0", "d1", "d2", "sum", "n"]].to_numpy(float).T
+        # The l-th of n tied events divides by r0 - d0 l / n = (c - l) d0 / n, and the sums above it by the same rule.
+        one, two = reciprocal_sums(n * r0 / d0, n)
+        one, two = one * n / d0, two * (n / d0) ** 2
+        first, second = d1 / d0, d2 / d0
+        rest1, rest2 = r1 - first * r0, r2 - second * r0
+        slope = (total - n * first - rest1 * one).sum()
+        curvature = (n * (second - first**2) + (rest2 - 2 * first * rest1) * one - rest1**2 * two).sum()
+        if curvature <= 0:
+            raise ValueError("there is no event to fit the model on")
+        beta += slope / curvature
+        if abs(slope / curvature) < 1e-10:
+            return CoxFit(float(beta / sd), float(1 / math.sqrt(curvature) / sd))
+    raise ValueError("the Cox model does not converge; one covariate may separate events from censored rows")
+
+
+def cox_ph_1d(df: DataFrame, duration: str, event: str, x: str) -> DataFrame:
+    """Hazard ratio per unit of one covariate with its 95% interval and p-value."""
+    fit = fit_cox(df, duration, event, x)
+    low, mid, high = (math.exp(fit.coef + side * Z975 * fit.std_err) for side in (-1, 0, 1))
     return df.sparkSession.createDataFrame(
-        [(x, float(b), float(math.exp(b)), float(se), float(math.exp(b - Z975 * se)), float(math.exp(b + Z975 * se)),
-          float(p))],
-        "covariate string, coef double, hazard_ratio double, std_err double, hr_low double, hr_high double, "
-        "p_value double")
+        [(x, fit.coef, mid, fit.std_err, low, high, 2 * norm_sf(abs(fit.coef / fit.std_err)))],
+        "covariate string, coef double, hazard_ratio double, std_err double, hr_low double, hr_high double, p_value double")
 
 
-def repurchase_cox(spark: SparkSession, root: str) -> DataFrame:
-    """Hazard ratio of repurchase per unit of first-order spend (Efron ties)."""
-    return cox_ph_1d(repurchase_table(spark, root), "duration", "event", "first_spend")
+def cox_curves(df: DataFrame, duration: str, event: str, x: str, levels: list[int]) -> DataFrame:
+    """Predicted survival by duration at some percentiles of the covariate: level, duration, x and survival.
+
+    The cumulative hazard grows at each duration by its events over the summed exp(b x) of all rows still at risk.
+    """
+    b = fit_cox(df, duration, event, x).coef
+    d = df.dropna(subset=[duration, event, x])
+    steps = d.groupBy(duration).agg(F.sum(F.exp(b * F.col(x))).alias("risk"), F.count_if(F.col(event) == 1).alias("events"))
+    at_risk = prefix_sums(steps, duration, ["risk"], descending=True, totals=False)
+    hazard = prefix_sums(at_risk.select(duration, (F.col("events") / F.col("cum_risk")).alias("h")), duration, ["h"], totals=False)
+    at = quantile_columns(d, x, {f"p{level}": level / 100 for level in levels})
+    points = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"p{level}").alias("x")) for level in levels]))
+    return attach(hazard, at.select(points.alias("at"))).select(
+        "at.level", duration, "at.x", F.exp(-F.col("cum_h") * F.exp(b * F.col("at.x"))).alias("survival"))
+
+
+def repurchase_cox_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers predicted to be without a second purchase, by days since a small, a typical and a large first order."""
+    ensure_checkpoint_dir(spark)
+    persons = repurchase_table(spark, root, by="order_purchase_timestamp").withColumn("x", F.log1p("first_spend")).checkpoint()
+    curves = cox_curves(persons, "duration", "event", "x", [10, 50, 90])
+    return curves.select("level", F.col("duration").cast("int").alias("duration"), F.expm1("x").alias("first_spend"), "survival")

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 
-from tessera.plans.survival import cox_ph_1d, kaplan_meier
+from tessera.functions.distributions import reciprocal_sums
+from tessera.plans.survival import cox_curves, cox_ph_1d, fit_cox, kaplan_meier
 
 
 def test_kaplan_meier_and_greenwood_band(spark):
@@ -37,3 +39,57 @@ def test_cox_recovers_planted_hazard_ratio(spark):
                                "duration double, event int, x double")
     r = cox_ph_1d(df, "duration", "event", "x").first()
     assert abs(r.coef - 0.5) < 0.08
+
+
+def test_reciprocal_sums_equal_plain_sums():
+    for n in (1, 5, 10, 11, 300):
+        c = np.array([n - 0.5, n + 3.0, n * 7.7, n * 1e6, n * 1e11])
+        one, two = reciprocal_sums(c, np.full(5, n))
+        places = c[:, None] - np.arange(n)
+        assert np.allclose(one, (1 / places).sum(axis=1), rtol=1e-11, atol=0)
+        assert np.allclose(two, (1 / places**2).sum(axis=1), rtol=1e-11, atol=0)
+
+
+@pytest.fixture(scope="module")
+def tied(spark):
+    """Few distinct durations, so many tied events."""
+    rng = np.random.default_rng(14)
+    x = np.round(rng.normal(5, 1, 500), 2)
+    t = np.ceil(rng.exponential(4 / np.exp(0.4 * (x - 5)))).clip(max=9).astype(int)
+    event = (rng.random(500) < 0.8).astype(int)
+    rows = [(int(a), int(b), float(c)) for a, b, c in zip(t, event, x, strict=True)]
+    return t, event, x, spark.createDataFrame([*rows, (3, 1, None), (None, 1, 2.0)], "t int, e int, x double")
+
+
+def test_cox_maximises_the_efron_likelihood(tied):
+    t, event, x, df = tied
+
+    def likelihood(b):
+        total = 0.0
+        for at in set(t[event == 1]):
+            dead, risk = (t == at) & (event == 1), np.exp(b * x[t >= at]).sum()
+            total += b * x[dead].sum() - sum(math.log(risk - i / dead.sum() * np.exp(b * x[dead]).sum()) for i in range(dead.sum()))
+        return total
+
+    fit = fit_cox(df, "t", "e", "x")
+    step = 1e-3
+    low, mid, high = (likelihood(fit.coef + s) for s in (-step, 0, step))
+    assert abs((high - low) / (2 * step)) < 0.01 and mid > max(low, high)
+    assert math.isclose(fit.std_err, 1 / math.sqrt((2 * mid - low - high) / step**2), rel_tol=1e-3)
+
+
+def test_cox_curves_follow_their_formula(tied):
+    t, event, x, df = tied
+    b = fit_cox(df, "t", "e", "x").coef
+    got = cox_curves(df, "t", "e", "x", [10, 50, 90]).collect()
+    assert len(got) == 3 * len(set(t))
+    for r in got:
+        hazard = sum(((t == d) & (event == 1)).sum() / np.exp(b * x[t >= d]).sum() for d in set(t) if d <= r["t"])
+        level = np.quantile(x, r["level"] / 100)
+        assert math.isclose(r["x"], level, rel_tol=1e-12) and math.isclose(r["survival"], math.exp(-hazard * math.exp(b * level)), rel_tol=1e-9)
+
+
+def test_cox_without_events_or_spread_is_an_error(spark):
+    for rows in ([(1, 0, 1.0), (2, 0, 2.0)], [(1, 1, 1.0), (2, 1, 1.0)]):
+        with pytest.raises(ValueError):
+            fit_cox(spark.createDataFrame(rows, "t int, e int, x double"), "t", "e", "x")
