@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.llm.buffers import slices
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix, shingle_sets
-from tessera.llm.steps import stored
+from tessera.llm.steps import stored, stored_by
 from tessera.session import ensure_checkpoint_dir
 
 CELLS, PARTS = 1 << 20, 64
@@ -170,10 +170,11 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bits = 1 << 26
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(bits, bool)
+        table = np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            table[batch["set_id"].to_numpy() & (bits - 1)] = True
-        yield pd.DataFrame({"part": range(PARTS), "data": [p.tobytes() for p in np.split(np.packbits(table), PARTS)]})
+            slot = batch["set_id"].to_numpy() & (bits - 1)
+            np.bitwise_or.at(table, slot >> 3, (128 >> (slot & 7)).astype(np.uint8))
+        yield pd.DataFrame({"part": range(PARTS), "data": [p.tobytes() for p in np.split(table, PARTS)]})
 
     marked = merge_parts(wanted.coalesce(8).mapInPandas(mark, "part int, data binary"), np.bitwise_or, "u1")
     held = docs.sparkSession.sparkContext.broadcast(marked if len(marked) else np.zeros(bits // 8, np.uint8))
@@ -200,24 +201,24 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "set_id long, n long, profile binary, shingles binary").dropDuplicates(["set_id"])
 
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def distances(pairs: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
     """(a, b, distance, linked) of each pair of sets, from their whole shingle sets."""
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same, total = [], []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            same, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                same.append(int((x[at] == y).sum()))
-                total.append(len(x) + len(y) - same[-1])
-            same, total = np.array(same, np.int64), np.array(total, np.int64)
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "distance": 1 - same / np.maximum(total, 1),
-                                "linked": 100 * same >= 75 * total})
-
-    # Only the sets of these pairs are worth shuffling.
-    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")).join(pairs.select("a"), "a", "left_semi")
-    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
-    return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInPandas(
+                same[i] = (x[at] == y).sum()
+                total[i] = len(x) + len(y) - same[i]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(1 - same / np.maximum(total, 1)),
+                                              pa.array(100 * same >= 75 * total)], ["a", "b", "distance", "linked"])
+
+    # The sets b lie in buckets by their id, so each travels once, to its partner. Many may have the same one.
+    rows, by_id = sets
+    x = rows.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")).join(pairs.select("a"), "a", "left_semi")
+    y = by_id.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(
         measure, "a long, b long, distance double, linked boolean")
 
 
@@ -238,8 +239,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = stored(meetings(list_signatures(docs, counts)))
     pairs = stored(met.select("a", "b").distinct())
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
-    sets = stored(shingles_of(docs, wanted))
-    facts = sets.select("set_id", "n", "profile")
+    sets = stored_by(shingles_of(docs, wanted), "set_id")
+    facts = sets[0].select("set_id", "n", "profile")
     likely = (pairs.join(facts.toDF("b", "b_n", "b_profile"), "b").join(facts.toDF("a", "a_n", "a_profile"), "a")
               .mapInPandas(_bounds, "a long, b long, least double, likely boolean"))
     likely = stored(likely)
@@ -252,11 +253,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowds = stored(_crowds_with_strays(met, measured, names))
     # The closest candidate of each stray joins most of them to their group. Signatures where strays
     # have further candidates are then searched in full.
-    tried = stored(_candidates(crowds, names, sets, closest=True))
+    tried = stored(_candidates(crowds, names, sets[0], closest=True))
     links = stored(links.unionByName(_linked(tried, sets)))
     names = connected_components(links)
     left = crowds.join(tried.filter("further").select("signature").distinct(), "signature")
-    links = stored(links.unionByName(_linked(_candidates(left, names, sets, closest=False), sets)))
+    links = stored(links.unionByName(_linked(_candidates(left, names, sets[0], closest=False), sets)))
     names = connected_components(links)
     named = (found.join(names, found["set_id"] == names["node"], "left")
              .withColumn("name", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("node", "component"))
@@ -285,7 +286,7 @@ def _crowds_with_strays(met: DataFrame, measured: DataFrame, names: DataFrame) -
     return crowds.drop("stray").join(wanted.select("signature", F.ceil(F.col("count") / BLOCK).alias("blocks")), "signature")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
     return distances(stored(pairs.select("a", "b").distinct()), sets).filter("linked").select("a", "b")
 
 

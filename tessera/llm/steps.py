@@ -3,28 +3,52 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tessera.session import ensure_checkpoint_dir
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(step: DataFrame) -> DataFrame:
-    """Write a step as Parquet below the shared checkpoint folder, read it back, and free the disk that its shuffles took.
+def _clean_write(step: DataFrame, write: Callable[[DataFrameWriter], None]) -> None:
+    """Write a step and free the disk that its shuffles took.
 
-    Unlike a checkpoint, the files tell the planner how large a step is and let
-    later steps read single columns. The setting that frees shuffle files at the
-    end of a query holds only here; Spark reads it when a DataFrame is made,
-    hence the new one.
+    The setting that frees shuffle files at the end of a query holds only here;
+    Spark reads it when a DataFrame is made, hence the new one.
     """
-    spark = step.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEAN_UP, "false")
-    spark.conf.set(CLEAN_UP, "true")
+    conf = step.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
     try:
-        step.select("*").write.parquet(path)
+        write(step.select("*").write)
     finally:
-        spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(step.schema).parquet(path)
+        conf.set(CLEAN_UP, before)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+
+
+def stored(step: DataFrame) -> DataFrame:
+    """Write a step as Parquet below the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the files tell the planner how large a step is and let
+    later steps read single columns.
+    """
+    path = _new_path(step.sparkSession)
+    _clean_write(step, lambda write: write.parquet(path))
+    return step.sparkSession.read.schema(step.schema).parquet(path)
+
+
+def stored_by(step: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``stored``, with the rows laid in buckets by a column; returns them twice.
+
+    A join of the second on that column does not shuffle them again. The first
+    is read without regard to the buckets, so that Spark can split a frequent key of a join.
+    """
+    spark, path, name = step.sparkSession, _new_path(step.sparkSession), f"step_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _clean_write(step, lambda write: write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path))
+    return spark.read.schema(step.schema).parquet(path), spark.table(name)
