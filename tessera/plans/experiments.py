@@ -179,6 +179,27 @@ def seasonal_naive_weekly(spark: SparkSession, root: str, season: int = 52) -> D
     return s.withColumn("forecast", F.lag("orders", season).over(w)).filter(F.col("forecast").isNotNull())
 
 
+def order_forecast_weekly_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the seasonal-naive order forecast in each week and state, to see which weeks drive the totals."""
+    off = F.abs(F.col("orders") - F.col("forecast"))
+    both = F.col("orders") + F.col("forecast")
+    return seasonal_naive_weekly(spark, root).select(
+        "customer_state", "week", "orders", "forecast", off.alias("abs_error"), (off * off).alias("squared_error"),
+        F.when(F.col("orders") > 0, 100 * off / F.col("orders")).alias("ape"), F.when(both > 0, 200 * off / both).alias("sape"))
+
+
+ORDER_FORECAST_WEEKLY_ERRORS_SQL = """
+WITH o AS (SELECT customer_state, date_trunc('week', order_purchase_timestamp)::DATE AS week, count(*) AS n
+           FROM purchases JOIN customers USING (customer_id) GROUP BY ALL),
+s AS (SELECT customer_state, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM o GROUP BY 1),
+d AS (SELECT customer_state, week, coalesce(n, 0) AS n FROM s LEFT JOIN o USING (customer_state, week))
+SELECT a.customer_state, a.week, a.n AS orders, b.n AS forecast, abs(a.n - b.n) AS abs_error, (a.n - b.n) ** 2 AS squared_error,
+  CASE WHEN a.n > 0 THEN 100 * abs(a.n - b.n) / a.n END AS ape,
+  CASE WHEN a.n + b.n > 0 THEN 200 * abs(a.n - b.n) / (a.n + b.n) END AS sape
+FROM d a JOIN d b ON a.customer_state = b.customer_state AND b.week = a.week - 364
+"""
+
+
 def order_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE, MAPE and sMAPE of a 52-week seasonal-naive forecast of weekly orders per state."""
     return forecast_errors(seasonal_naive_weekly(spark, root), "orders", "forecast", ["customer_state"])

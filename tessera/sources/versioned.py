@@ -39,13 +39,19 @@ class VersionedTable:
         """Batches whose change is committed."""
         return {r[0] for r in self.commits().select("batch").distinct().collect()}
 
-    def read(self, parts: list[str] | None = None) -> DataFrame:
+    def latest(self) -> dict[str, tuple[int, str | None]]:
+        """Version and folder of every part; an empty part has no folder."""
+        rows = self.commits().groupBy("part").agg(F.max("version"), F.max_by("folder", "version")).collect()
+        return {part: (version, folder) for part, version, folder in rows}
+
+    def read(self, parts: list[str] | None = None, latest: dict[str, tuple[int, str | None]] | None = None) -> DataFrame:
         """The current rows, of some parts or of all."""
-        latest = self.commits().groupBy("part").agg(F.max_by("folder", "version").alias("folder")).filter("folder is not null")
-        live = [f"{r['folder']}/_part={r['part']}" for r in latest.collect() if parts is None or r["part"] in parts]
+        latest = self.latest() if latest is None else latest
+        live = [f"{folder}/_part={part}" for part, (_, folder) in latest.items() if folder and (parts is None or part in parts)]
         return self.spark.read.schema(self.schema).parquet(*live) if live else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, parts: list[str] | None, batch: int, commit: bool = True) -> None:
+    def replace(self, rows: DataFrame, parts: list[str] | None, batch: int, commit: bool = True,
+                latest: dict[str, tuple[int, str | None]] | None = None) -> None:
         """Put ``rows`` in the place of some parts, or of the whole table; parts without a row become empty.
 
         Without ``commit`` nothing changes for readers.
@@ -55,11 +61,12 @@ class VersionedTable:
         rows.select(*self.columns, self.part.alias("_part")).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
         if not commit:
             return
-        before = self.commits()
-        written = {str(r[0]) for r in self.spark.read.schema(f"{self.schema}, _part string").parquet(folder).select("_part").distinct().collect()}
-        touched = {r[0] for r in before.select("part").distinct().collect()} if parts is None else set(parts)
-        version = (before.agg(F.max("version")).first()[0] or 0) + 1
-        record = [(version, batch, part, folder if part in written else None) for part in sorted(touched | written)]
+        files = self.spark.read.schema(f"{self.schema}, _part string").parquet(folder).inputFiles()
+        written = {file.split("/_part=")[1].split("/")[0] for file in files if "/_part=" in file}
+        latest = self.latest() if latest is None else latest
+        version = max((version for version, _ in latest.values()), default=0) + 1
+        touched = written | set(latest if parts is None else parts)
+        record = [(version, batch, part, folder if part in written else None) for part in sorted(touched)]
         self.spark.createDataFrame(record or [(version, batch, "none", None)], COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def upsert(self, rows: DataFrame, key: list[str], batch: int, commit: bool = True) -> None:
@@ -67,7 +74,8 @@ class VersionedTable:
 
         ``rows`` has each key once and is stored already, as it is read more than once. Applying a batch again changes nothing.
         """
-        keys = rows.select(*key)
-        old = self.read().join(keys, key, "left_semi").select(self.part.alias("part"))
+        latest, keys = self.latest(), rows.select(*key)
+        old = self.read(latest=latest).join(keys, key, "left_semi").select(self.part.alias("part"))
         parts = [r[0] for r in old.union(rows.select(self.part)).distinct().collect()]
-        self.replace(self.read(parts).join(keys, key, "left_anti").select(*self.columns).unionByName(rows.select(*self.columns)), parts, batch, commit)
+        others = self.read(parts, latest).join(keys, key, "left_anti").select(*self.columns)
+        self.replace(others.unionByName(rows.select(*self.columns)), parts, batch, commit, latest)

@@ -1,11 +1,9 @@
 """Incremental jobs on Structured Streaming.
 
-Every job reads its table as a file stream, keeps its progress and operator
-state in a checkpoint folder (so a stopped run resumes where it left off), and
-writes each micro-batch idempotently: a batch's output lands in its own
-``batch_id=N`` partition, overwritten if the batch is replayed after a
-failure. The stored result is the latest row per key over those batch
-partitions, which a plain batch query resolves.
+Every job reads its table as a file stream and keeps its progress and operator
+state in a checkpoint folder, so a stopped run resumes where it left off. The
+results are stored tables with one current row per key: each micro-batch is
+merged into them as a whole, and a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from tessera.plans.monitoring import cusum
 from tessera.operators.timeseries import dense_calendar
 from tessera.session import work_dir
 from tessera.sources.tables import SCHEMAS
+from tessera.sources.versioned import VersionedTable
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,11 +35,31 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _latest(spark: SparkSession, path: str, key: list[str], cols: list[str]) -> DataFrame:
-    """Latest row per key over the batch partitions of a change log."""
-    log = spark.read.parquet(path)
-    return log.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r")).select(
-        *key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def current_reviews(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The stored reviews: one row per review_id and order_id."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["order_reviews"])
+    return VersionedTable(spark, f"{out_dir}/reviews", columns, "date_format(review_creation_date, 'yyyy-MM')")
+
+
+def first_orders(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """Earliest row of every order so far."""
+    return VersionedTable(spark, f"{out_dir}/orders", "order_id string, ts timestamp_ntz, status string", "date_format(ts, 'yyyy-MM')")
+
+
+def daily_kpis(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The stored daily counts: one row per purchase date."""
+    return VersionedTable(spark, f"{out_dir}/days", "purchase_date date, orders bigint, canceled bigint, cancel_rate double",
+                          "date_format(purchase_date, 'yyyy-MM')")
+
+
+def cancellations(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """Canceled orders of every day so far, and the latest purchase seen on it."""
+    return VersionedTable(spark, f"{out_dir}/days", "day date, cancels bigint, last_ts timestamp_ntz", "date_format(day, 'yyyy-MM')")
+
+
+def closed_days(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The control chart over all days that are final."""
+    return VersionedTable(spark, f"{out_dir}/alarms", "day date, cancels bigint, cusum double, alarm boolean, first_alarm date", "year(day)")
 
 
 def _run(query_builder, checkpoint: str):
@@ -76,9 +95,8 @@ def review_stream_dedup(spark: SparkSession, root: str, out_dir: str | None = No
     best = good.groupBy("review_id", "order_id").agg(F.min(review_rank(good)).alias("r")) \
                .select("review_id", "order_id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLS])
     _run(best.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: _write_batch(df, f"{out}/changes", bid)), f"{out}/_ck_dedup")
-    return _latest(spark, f"{out}/changes", ["review_id", "order_id"], REVIEW_COLS) \
-        .select("review_id", "order_id", *REVIEW_COLS)
+        lambda df, bid: current_reviews(df.sparkSession, out).upsert(df.checkpoint(), ["review_id", "order_id"], bid)), f"{out}/_ck_dedup")
+    return current_reviews(spark, out).read().select("review_id", "order_id", *REVIEW_COLS)
 
 
 # ---------------------------------------------------------------- daily order KPIs
@@ -88,8 +106,12 @@ def daily_order_kpis(purchases: DataFrame) -> DataFrame:
     p = purchases.filter(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
     first = p.groupBy("order_id").agg(F.min(F.struct("order_purchase_timestamp",
                                                      F.coalesce("order_status", F.lit("")).alias("s"))).alias("r"))
-    d = first.groupBy(F.to_date("r.order_purchase_timestamp").alias("purchase_date")).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("r.s") == "canceled").alias("canceled"))
+    return _count_days(first, "r.order_purchase_timestamp", "r.s")
+
+
+def _count_days(orders: DataFrame, ts: str, status: str) -> DataFrame:
+    d = orders.groupBy(F.to_date(ts).alias("purchase_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col(status) == "canceled").alias("canceled"))
     return d.select("purchase_date", "orders", "canceled", (F.col("canceled") / F.col("orders")).alias("cancel_rate"))
 
 
@@ -98,10 +120,9 @@ def daily_order_kpis_stream(spark: SparkSession, root: str, out_dir: str | None
     """Daily order and cancellation counts kept current from the order stream; late rows update their day.
 
     The stream keeps each order's earliest (timestamp, status) in operator
-    state; every micro-batch writes the orders whose earliest row changed to
-    its own change-log partition. The daily table counts each order once, on
-    the day of its latest logged earliest row, so a late row moves its order
-    (and the counts) to the right day.
+    state. A micro-batch brings the orders whose earliest row changed; they are
+    merged into the stored orders, and the days of all months that this touches
+    are counted again. So a late row also takes its order off the day where it was counted before.
     """
     out = out_dir or work_dir(spark, "daily_order_kpis_stream")
     src = stream_table(spark, source or root, "purchases", files_per_batch).filter(
@@ -109,12 +130,16 @@ def daily_order_kpis_stream(spark: SparkSession, root: str, out_dir: str | None
     first = src.groupBy("order_id").agg(F.min(F.struct(
         "order_purchase_timestamp", F.coalesce("order_status", F.lit("")).alias("s"))).alias("r")) \
         .select("order_id", F.col("r.order_purchase_timestamp").alias("ts"), F.col("r.s").alias("status"))
-    _run(first.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: _write_batch(df, f"{out}/orders", bid)), f"{out}/_ck_kpis")
-    orders = _latest(spark, f"{out}/orders", ["order_id"], ["ts", "status"])
-    d = orders.groupBy(F.to_date("ts").alias("purchase_date")).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("status") == "canceled").alias("canceled"))
-    return d.select("purchase_date", "orders", "canceled", (F.col("canceled") / F.col("orders")).alias("cancel_rate"))
+
+    def merge(df: DataFrame, batch: int) -> None:
+        orders = first_orders(df.sparkSession, out)
+        if batch not in orders.batches():
+            orders.upsert(df.checkpoint(), ["order_id"], batch)
+        months = [r[0] for r in orders.commits().filter(F.col("batch") == batch).select("part").distinct().collect()]
+        daily_kpis(df.sparkSession, out).replace(_count_days(orders.read(months), "ts", "status"), months, batch)
+
+    _run(first.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_ck_kpis")
+    return daily_kpis(spark, out).read()
 
 
 # ---------------------------------------------------------------- cancellation CUSUM
@@ -125,7 +150,7 @@ def cancel_cusum_stream(spark: SparkSession, root: str, out_dir: str | None = No
 
     Days older than the watermark (largest timestamp minus ``lateness_days``,
     plus one day of slack) are final; at the end of the input every day is.
-    Each batch rewrites the small per-day table and its alarms.
+    Each batch updates its days in the stored table and the chart of the final ones.
     """
     out = out_dir or work_dir(spark, "cancel_cusum_stream")
     src = stream_table(spark, source or root, "purchases", files_per_batch).filter(
@@ -136,19 +161,23 @@ def cancel_cusum_stream(spark: SparkSession, root: str, out_dir: str | None = No
              .agg(F.count_if(F.col("order_status") == "canceled").alias("cancels"),
                   F.max("order_purchase_timestamp").alias("last_ts")))
 
-    def merge(df, bid):
-        _write_batch(df.select(F.to_date(F.col("w.start")).alias("day"), "cancels", "last_ts"), f"{out}/days", bid)
-        days = _latest(spark, f"{out}/days", ["day"], ["cancels", "last_ts"])
+    def close(session: SparkSession, batch: int, end: bool = False) -> None:
+        """Store the chart over the final days; at the end of the input, all are."""
+        days = cancellations(session, out).read()
         horizon = days.agg(F.max("last_ts")).first()[0]
-        closed = days.filter(F.col("day") < F.lit((horizon - dt.timedelta(days=lateness_days)).date()))
-        if closed.limit(1).count():
-            cusum(dense_calendar(closed.select("day", "cancels"), "day", "day", fill={"cancels": 0}), "day",
-                  "cancels").write.mode("overwrite").parquet(f"{out}/alarms_closed")
+        if horizon:
+            final = days if end else days.filter(F.col("day") < (horizon - dt.timedelta(days=lateness_days)).date())
+            chart = cusum(dense_calendar(final.select("day", "cancels"), "day", "day", fill={"cancels": 0}), "day", "cancels")
+            closed_days(session, out).replace(chart, None, batch)
+
+    def merge(df: DataFrame, batch: int) -> None:
+        days = df.select(F.to_date(F.col("w.start")).alias("day"), "cancels", "last_ts").checkpoint()
+        cancellations(df.sparkSession, out).upsert(days, ["day"], batch)
+        close(df.sparkSession, batch)
 
     _run(daily.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_ck_cusum")
-    days = _latest(spark, f"{out}/days", ["day"], ["cancels"])
-    return cusum(dense_calendar(days, "day", "day", fill={"cancels": 0}), "day", "cancels") \
-        .select("day", F.col("cancels").cast("bigint"), "cusum", "alarm", "first_alarm")
+    close(spark, -1, end=True)
+    return closed_days(spark, out).read()
 
 
 # ---------------------------------------------------------------- A/B conversion monitor

@@ -3,6 +3,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from tessera.plans import monitoring
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 from tests.oracle import rows_equal
@@ -21,19 +22,31 @@ def test_daily_kpis_stream_equals_batch_after_restart(spark, odd):
     src = tempfile.mkdtemp(prefix="kpi-src-")
     out = tempfile.mkdtemp(prefix="kpi-out-")
     _split(odd, "purchases", 6, src, range(3))
-    jobs.daily_order_kpis_stream(spark, odd, out_dir=out, source=src, files_per_batch=1)
+    jobs.daily_order_kpis_stream(spark, odd, out_dir=out, source=src, files_per_batch=2)
     # A second run resumes from the checkpoint and picks up only the files added since.
     _split(odd, "purchases", 6, src, range(3, 6))
-    got = jobs.daily_order_kpis_stream(spark, odd, out_dir=out, source=src, files_per_batch=2).toPandas()
+    got = jobs.daily_order_kpis_stream(spark, odd, out_dir=out, source=src, files_per_batch=3).toPandas()
     want = jobs.daily_order_kpis(read_table(spark, odd, "purchases")).toPandas()
     rows_equal(got, want, ["purchase_date"])
+    assert jobs.daily_kpis(spark, out).read().count() == len(want)  # the stored table itself has one row per date
+
+
+def test_cancellation_chart_equals_batch_after_restart(spark, odd):
+    src, out = tempfile.mkdtemp(prefix="cusum-src-"), tempfile.mkdtemp(prefix="cusum-out-")
+    _split(odd, "purchases", 4, src, range(2))
+    jobs.cancel_cusum_stream(spark, odd, out_dir=out, source=src, files_per_batch=2, lateness_days=2000)
+    _split(odd, "purchases", 4, src, range(2, 4))
+    jobs.cancel_cusum_stream(spark, odd, out_dir=out, source=src, files_per_batch=1, lateness_days=2000)
+    want = monitoring.cancel_cusum_alarm(spark, odd).toPandas()
+    rows_equal(jobs.closed_days(spark, out).read().toPandas()[list(want.columns)], want, ["day"])
 
 
 def test_review_dedup_stream_equals_rule(spark, odd):
     src = tempfile.mkdtemp(prefix="rev-src-")
-    _split(odd, "order_reviews", 5, src)
-    got = jobs.review_stream_dedup(spark, odd, out_dir=tempfile.mkdtemp(prefix="rev-out-"), source=src,
-                                   files_per_batch=1).toPandas()
+    _split(odd, "order_reviews", 3, src)
+    out = tempfile.mkdtemp(prefix="rev-out-")
+    got = jobs.review_stream_dedup(spark, odd, out_dir=out, source=src, files_per_batch=1).toPandas()
+    assert jobs.current_reviews(spark, out).read().groupBy("review_id", "order_id").count().filter("count > 1").count() == 0
     from tests.oracle import duck
     want = duck(odd).execute(jobs.REVIEW_STREAM_DEDUP_SQL).df()
     rows_equal(got, want, ["review_id", "order_id"])
