@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice's ``text`` column holds about ``max_bytes`` (a longer text stays whole)."""
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20, max_texts: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a slice has up to ``max_texts`` texts of about ``max_bytes`` together (a longer text stays whole)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -20,6 +20,7 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
+            end = min(end, at + max_texts)
             yield batch.slice(at, end - at)
             at = end
 

@@ -90,7 +90,7 @@ def format_conversations(turns: DataFrame, ranks_file: str, budget: int = 1024,
         encoding = load_encoding(ranks_file)
         rows = ((None if pd.isna(c) else int(c), role, escape(text)) for batch in batches
                 for c, role, text in zip(batch["conv_id"], batch["role"], batch["text"], strict=True))
-        counted = ((c, role, text, len(encoding.encode_ordinary(f"<{role}>{text}{END}"))) for c, role, text in rows)
+        counted = ((c, role, text, len(encoding.encode(f"<{role}>{text}{END}"))) for c, role, text in rows)
         out = []
         for conv, group in groupby(counted, key=itemgetter(0)):
             for window in windows((row[1:] for row in group), budget, history):

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -163,14 +165,19 @@ def _trimmed(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 def find_spans(text: str, model: FormatModel | None) -> list[Span]:
     """All spans (kind, start, end exclusive; code points) by start, then kind. Known spans always stay."""
-    known = [span for span, _ in known_spans(text)]
-    found = list(known)
+    found = [span for span, _ in known_spans(text)]
+    known = sorted((start, end) for _, start, end in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
 
     def learned(start: int, end: int) -> bool:
         if not DIGIT.search(text, start, end):
             return False
         for s, e in _trimmed(text, start, end):
-            if all(e <= a or b <= s for _, a, b in known) and model.accepts(text[s:e]):
+            if free(s, e) and model.accepts(text[s:e]):
                 found.append(("learned", s, e))
                 return True
         return False

@@ -16,14 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import map_texts, text_bytes
 
 WIDTH = 5
 SLOT_BITS = 18
-LETTER = re.compile(r"[^\W\d_]")
+WORDLIKE = re.compile(r"[^\W\d_]")  # letters, and signs such as fractions
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bytes that keep their value; all others read as a space.
 KEPT = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint64)
@@ -72,7 +72,7 @@ class LanguageModel:
         best = shares.argmax(axis=1) if self.languages else np.zeros(n, int)
         names, score = [], np.zeros(n)
         for i, value in enumerate(column.to_pylist()):
-            if not self.languages or not value or not LETTER.search(value):
+            if not self.languages or not any(m[0].isalpha() for m in WORDLIKE.finditer(value or "")):
                 names.append("und")
                 continue
             names.append(self.languages[best[i]])
@@ -98,17 +98,14 @@ def fit_filters(texts: list[str], langs: list[str], most: int = 8000) -> Languag
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of labelled rows: about ``per_language`` texts each, picked by hash.
+    """Learn from the ``text`` and ``lang`` of labelled rows: the ``per_language`` distinct texts with the smallest hashes of each.
 
-    Rows without a text or a language are left out.
+    So a language may have any number of copies of few texts. Rows without a text or a language are left out.
     """
-    rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return fit_filters([], [])
-    shares = rows.sparkSession.createDataFrame([(k, per_language / n) for k, n in counts.items()], "lang string, share double")
-    place = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    picked = rows.join(F.broadcast(shares), "lang").filter(place < F.col("share")).select("text", "lang").toPandas()
+    rows = labelled.select("text", "lang", F.xxhash64("text", F.lit(11)).alias("hash")).filter("text is not null and lang is not null")
+    first = Window.partitionBy("lang").orderBy("hash")
+    hashes = rows.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= per_language)
+    picked = rows.join(F.broadcast(hashes), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").toPandas()
     return fit_filters(picked["text"].tolist(), picked["lang"].tolist())
 
 

@@ -11,6 +11,7 @@ sequences are taken apart to fill the gaps of the others.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,19 +25,39 @@ from pyspark.sql import functions as F
 #: The usual split of byte-level BPE vocabularies, written with possessive quantifiers.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+#: A run of white space that is encoded apart, for the split would go back through it step by step.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 STEP = 0x9E3779B97F4A7C15  # spreads consecutive numbers over all 64-bit integers
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=2)
-def load_encoding(ranks_file: str):
+class Encoding:
     """Byte-level BPE encoding from a file of base64 tokens and ranks; the next free id marks the end of a text."""
-    import tiktoken
 
-    lines = (line.split() for line in Path(ranks_file).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(Path(ranks_file).name, pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
+    def __init__(self, ranks_file: str):
+        import tiktoken
+
+        lines = (line.split() for line in Path(ranks_file).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        parts = {"mergeable_ranks": ranks, "special_tokens": {END_OF_TEXT: len(ranks)}}
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT, **parts)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.)++", **parts)
+
+    def encode(self, text: str, special: bool = False) -> np.ndarray:
+        """Token ids of a text. With ``special``, the mark of its end counts as one token where it is written out."""
+        allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+        found, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() == len(text) or special and text.startswith(END_OF_TEXT, run.end())
+            end = run.end() if last else run.end() - 1  # the last space belongs to the word behind it
+            found += [self.split.encode_to_numpy(text[at:run.start()], **allowed), self.whole.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*found, self.split.encode_to_numpy(text[at:], **allowed)])
+
+
+@lru_cache(maxsize=2)
+def load_encoding(ranks_file: str) -> Encoding:
+    return Encoding(ranks_file)
 
 
 def token_ids(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
@@ -57,7 +78,7 @@ def token_ids(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "deal": [numbered(d) for d in part["deal"].tolist()], "ids": [
-                    np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4").tobytes()
+                    np.append(encoding.encode(text, special=True), end_id).astype("<u4").tobytes()
                     for text in part["text"]]})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("deal"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.buffers import map_texts, text_bytes
+from tessera.session import ensure_checkpoint_dir
 
 SLOTS = 4096
 UPPER = bytes(range(65, 91))
@@ -109,25 +110,23 @@ def fit_scorer(x: np.ndarray, junk: np.ndarray, rounds: int = 300, decay: float
 
 
 def train_quality(docs: DataFrame, sample: int = 3000) -> QualityModel | None:
-    """Learn from the corpus itself: rules vote on all documents, at most about ``sample`` texts train the scorer.
+    """Learn from the corpus itself: rules vote on all texts, and the ``sample`` with the smallest hashes train the scorer.
 
-    None where there is no document with five words.
+    However many copies it has, a text counts once. None where there is no document with five words.
     """
-    voted = map_texts(docs.select("text"), lambda part: {"pattern": [votes(t or "") for t in part.column("text").to_pylist()]},
-                      "pattern string")
+    ensure_checkpoint_dir(docs.sparkSession)
+    hashed = docs.select("text", F.xxhash64("text", F.lit(3)).alias("hash"))
+    voted = map_texts(hashed, lambda part: {"hash": part.column("hash"), "pattern": [votes(t or "") for t in part.column("text").to_pylist()]},
+                      "hash long, pattern string").filter(F.col("pattern") != "-" * len(RULES)).distinct().checkpoint()
     patterns = {r["pattern"]: r["n"] for r in voted.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).collect()}
-    patterns.pop("-" * len(RULES), None)
     if not patterns:
         return None
     posterior = estimate_posteriors(patterns)
-    share = min(1.0, sample / sum(patterns.values()))
-    picked = docs.select("text").filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
-    width = 4 * (SLOTS + 1)
-    rows = map_texts(picked, lambda part: {
-        "pattern": [votes(t or "") for t in part.column("text").to_pylist()],
-        "x": [row.tobytes() for row in features(part.column("text"))]}, "pattern string, x binary")
-    train = [r for r in rows.filter(F.col("pattern") != "-" * len(RULES)).distinct().limit(2 * sample).collect()]
-    x = np.frombuffer(b"".join(bytes(r["x"]) for r in train), np.float32).reshape(-1, width // 4)
+    picked = hashed.join(F.broadcast(voted.orderBy("hash").limit(sample)), "hash").groupBy("hash", "pattern").agg(F.min("text").alias("text"))
+    rows = map_texts(picked, lambda part: {"hash": part.column("hash"), "pattern": part.column("pattern"),
+                                           "x": [row.tobytes() for row in features(part.column("text"))]}, "hash long, pattern string, x binary")
+    train = sorted(rows.collect())
+    x = np.frombuffer(b"".join(bytes(r["x"]) for r in train), np.float32).reshape(len(train), -1)
     return fit_scorer(x, np.array([posterior[r["pattern"]] for r in train], np.float32))
 
 
