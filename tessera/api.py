@@ -15,11 +15,7 @@ from tessera.operators.stats import (assign_treatment, calibration_report, class
                                      missing_report, naive_effect, one_sample_t_test, outlier_flags, proportion_ci,
                                      proportion_z_test, robust_scale, roc_curve, standard_scale, time_series_split,
                                      top_terms, undersample)
-from tessera.operators.tabular import (clip, count_distinct, crosstab, date_parts, derive, distinct_sorted_join,
-                                       drop_missing, fill_missing, filter_rows, group_agg, group_transform,
-                                       inner_join, left_join, nth_per_group, pivot, quantile_bins,
-                                       quantile_filter, recode, resample, top_k, union_all, unpivot,
-                                       value_counts, write_result)
+from tessera.operators.tabular import quantile_bins, resample
 from tessera.operators.timeseries import cumulative, dense_calendar, lag_diff, rolling_mean
 from tessera.plans.causal import ate_estimators, nearest_match, propensity, simplex_least_squares
 from tessera.plans.explain import leaf_table, partial_dependence, permutation_importance, shap_values
@@ -44,14 +40,12 @@ from tessera.sources.tables import read_table
 
 # Names of the operator families, as a data team would look them up.
 OPERATORS = {
-    "sources": ["read_table", "import_feed", "write_feed", "write_result"],
-    "projection": ["derive", "filter_rows", "drop_missing", "fill_missing", "recode", "first_per_key",
-                   "quantile_filter", "sample_n"],
-    "joins": ["inner_join", "left_join", "keep_top_groups", "nearest_match"],
-    "aggregation": ["group_agg", "count_distinct", "value_counts", "crosstab", "pivot", "unpivot", "resample"],
-    "windows": ["lag_diff", "rolling_mean", "cumulative", "group_transform", "nth_per_group", "quantile_bins",
-                "top_k", "union_all"],
-    "scalar": ["parse_timestamp", "days_between", "date_parts", "clip", "distinct_sorted_join", "haversine_km"],
+    "sources": ["read_table", "import_feed", "write_feed", ],
+    "projection": ["first_per_key", "sample_n"],
+    "joins": ["keep_top_groups", "nearest_match"],
+    "aggregation": ["resample"],
+    "windows": ["lag_diff", "rolling_mean", "cumulative", "quantile_bins"],
+    "scalar": ["parse_timestamp", "days_between", "haversine_km"],
     "profiling": ["missing_report", "describe_kpi", "robust_means", "skew_profile", "equal_width_histogram",
                   "describe_with_box", "ecdf", "gaussian_kde", "impute_simple", "knn_impute", "iterative_impute",
                   "boxcox_lambda", "robust_scale", "standard_scale", "outlier_flags", "outlier_fences",

@@ -84,18 +84,19 @@ def _closest(queries: pd.DataFrame, rows: pd.DataFrame, key: str, k: int) -> lis
     return found
 
 
-def nearest_rows(rows: DataFrame, key: str, cols: list[str], k: int, cell_rows: int = 1000) -> DataFrame:
+def nearest_rows(rows: DataFrame, key: str, cols: list[str], k: int, cell_rows: int = 1000, max_depth: int = 12) -> DataFrame:
     """``key`` (a unique string), ``point`` (the columns as an array) and ``near``, the k nearest other rows.
 
     ``near`` has far, key and point of each, nearest first. Of rows at the same
     distance as the k-th, those in the row's own cell come first. Cells depend
-    on the rows alone, not on how they are partitioned.
+    on the rows alone, not on how they are partitioned. They hold about ``cell_rows`` rows, and more beyond
+    2 ** ``max_depth`` cells; the driver cuts them from a sample of 64 rows per cell.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     data = rows.select(F.col(key).cast("string").alias(key), F.array(*[F.col(c).cast("double") for c in cols]).alias("point"),
                        uniform01(0, key).alias("draw"))
     n = data.count()
-    depth = max(0, math.ceil(math.log2(max(n, 1) / cell_rows)))
+    depth = min(max_depth, max(0, math.ceil(math.log2(max(n, 1) / cell_rows))))
     sample = data.filter(F.col("draw") < 64 * 2 ** depth / max(n, 1)).orderBy(key).toPandas() if depth else None
     spread = (lambda t: np.column_stack([np.array(t["point"].tolist(), float).reshape(len(t), len(cols)),
                                          t["draw"].to_numpy(float) * 2.0 ** 8 % 1]))

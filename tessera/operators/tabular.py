@@ -1,139 +1,13 @@
-"""Generic table operators: projections, filters, joins, aggregation, reshaping, windows, scalar helpers.
-
-Each takes a DataFrame and column names and returns a DataFrame; they are the
-building blocks the jobs in ``tessera.plans`` are written with.
-"""
+"""Bins of values and of time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import days_between, haversine_km, seeded_md5_int
 from tessera.operators.quantiles import quantile_columns
-from tessera.operators.relational import attach, first_per_key, keep_top_groups, sample_n, top_groups
-from tessera.operators.timeseries import (cumulative, dense_calendar, lag_diff, rolling_mean, week_ending_sunday)
-
-
-# ---------------------------------------------------------------- sources and sinks
-
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                 mode: str = "overwrite") -> None:
-    """Persist a result table (Parquet or CSV with header)."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.format(fmt).save(path)
-
-
-# ---------------------------------------------------------------- projections, filters, sampling
-
-def derive(df: DataFrame, exprs: dict[str, Column], drop: list[str] | None = None,
-           rename: dict[str, str] | None = None) -> DataFrame:
-    out = df.withColumns(exprs) if exprs else df
-    for a, b in (rename or {}).items():
-        out = out.withColumnRenamed(a, b)
-    return out.drop(*(drop or []))
-
-
-def filter_rows(df: DataFrame, pred: Column) -> DataFrame:
-    return df.filter(pred)
-
-
-def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    return df.dropna(subset=subset)
-
-
-def fill_missing(df: DataFrame, values: dict[str, object] | None = None, with_mean: list[str] | None = None) -> DataFrame:
-    """Fill nulls with constants, or with a column's global mean (one aggregate, attached to every row)."""
-    out = df.fillna(values) if values else df
-    if with_mean:
-        means = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in with_mean])
-        out = attach(out, means)
-        for c in with_mean:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_m_{c}")))
-        out = out.drop(*[f"_m_{c}" for c in with_mean])
-    return out
-
-
-def recode(df: DataFrame, col: str, rules: list[tuple[Column, object]], otherwise=None, out: str | None = None
-           ) -> DataFrame:
-    """CASE rules: the first matching (condition, value) wins."""
-    expr = None
-    for cond, val in rules:
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    expr = expr.otherwise(otherwise) if expr is not None else F.lit(otherwise)
-    return df.withColumn(out or col, expr)
-
-
-def quantile_filter(df: DataFrame, col: str, q: float) -> DataFrame:
-    """Rows strictly below the column's interpolated q-quantile."""
-    cut = quantile_columns(df, col, {"_cut": q}).drop("n")
-    return attach(df, cut).filter(F.col(col) < F.col("_cut")).drop("_cut")
-
-
-# ---------------------------------------------------------------- joins
-
-def inner_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    return df.join(other, on, "inner")
-
-
-def left_join(df: DataFrame, other: DataFrame, left_on: list[str], right_on: list[str], prefix: str = "") -> DataFrame:
-    """Optional lookup; the right side's columns get ``prefix`` so one dimension can serve two roles."""
-    r = other.select(*[F.col(c).alias(prefix + c) for c in other.columns])
-    cond = [df[a] == r[prefix + b] for a, b in zip(left_on, right_on)]
-    return df.join(r, cond, "left")
-
-
-# ---------------------------------------------------------------- aggregation and reshaping
-
-def group_agg(df: DataFrame, keys: list[str], aggs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Named aggregates per group: {"out": ("sum" | "mean" | "max" | "min" | "count" | "size" | "median" | "first", col)}.
-
-    "first" is the value at the smallest row of ``col``'s struct order; "median" is exact.
-    """
-    simple = {"sum": F.sum, "mean": F.avg, "max": F.max, "min": F.min, "count": F.count}
-    cols, medians = [], []
-    for name, (fn, c) in aggs.items():
-        if fn in simple:
-            cols.append(simple[fn](c).alias(name))
-        elif fn == "size":
-            cols.append(F.count(F.lit(1)).alias(name))
-        elif fn == "first":
-            cols.append(F.min(F.col(c)).alias(name))
-        elif fn == "median":
-            medians.append((name, c))
-    out = df.groupBy(*keys).agg(*cols) if cols else df.select(*keys).distinct()
-    for name, c in medians:
-        m = quantile_columns(df.select(*keys, c), c, {name: 0.5}, keys).drop("n")
-        out = out.join(m, keys, "left")
-    return out
-
-
-def count_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.countDistinct(col).alias(f"distinct_{col}"))
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).count().orderBy(F.col("count").desc(), col)
-
-
-def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
-    """Counts per (row, col) cell with row percentages."""
-    cells = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
-    return cells.withColumn("row_pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy(row)))
-
-
-def pivot(df: DataFrame, index: list[str], col: str, value: str, values: list | None = None, fill=None) -> DataFrame:
-    out = df.groupBy(*index).pivot(col, values).agg(F.first(value))
-    return out.fillna(fill) if fill is not None else out
-
-
-def unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str = "variable", value: str = "value") -> DataFrame:
-    return df.unpivot(ids, cols, name, value)
+from tessera.operators.relational import attach
+from tessera.operators.timeseries import dense_calendar, week_ending_sunday
 
 
 def resample(df: DataFrame, ts: str, freq: str, value: str | None = None, agg: str = "sum",
@@ -147,19 +21,6 @@ def resample(df: DataFrame, ts: str, freq: str, value: str | None = None, agg: s
     return dense_calendar(g, "period", freq, keys, fill={"value": 0})
 
 
-# ---------------------------------------------------------------- windows, sorts, limits, set operations
-
-def group_transform(df: DataFrame, keys: list[str], fn: str, col: str, out: str) -> DataFrame:
-    agg = {"min": F.min, "max": F.max, "sum": F.sum, "mean": F.avg, "count": F.count}[fn]
-    return df.withColumn(out, agg(col).over(Window.partitionBy(*keys)))
-
-
-def nth_per_group(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
-    """The n-th row (1-based) per group in ``order`` (which must include a tie-break key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == n).drop("_rn")
-
-
 def quantile_bins(df: DataFrame, col: str, q: int, out: str = "bin") -> DataFrame:
     """Right-closed bins on interpolated quantile edges (the first bin includes the minimum); ties stay together."""
     edges = quantile_columns(df, col, {f"_e{i}": i / q for i in range(1, q)}).drop("n")
@@ -167,38 +28,3 @@ def quantile_bins(df: DataFrame, col: str, q: int, out: str = "bin") -> DataFram
     for i in range(q - 1, 0, -1):
         expr = F.when(F.col(col) <= F.col(f"_e{i}"), F.lit(i)).otherwise(expr)
     return attach(df, edges).withColumn(out, expr).drop(*[f"_e{i}" for i in range(1, q)])
-
-
-def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    return df.orderBy(*order).limit(k)
-
-
-def union_all(df: DataFrame, other: DataFrame) -> DataFrame:
-    return df.unionByName(other, allowMissingColumns=True)
-
-
-# ---------------------------------------------------------------- scalar functions
-
-def date_parts(df: DataFrame, ts: str) -> DataFrame:
-    t = F.col(ts)
-    return df.withColumns({f"{ts}_date": F.to_date(t), f"{ts}_month": F.trunc(F.to_date(t), "month"),
-                           f"{ts}_year": F.year(t), f"{ts}_hour": F.hour(t),
-                           f"{ts}_weekday": F.weekday(t), f"{ts}_is_weekend": F.weekday(t) >= 5})
-
-
-def clip(col: str, lo=None, hi=None) -> Column:
-    c = F.col(col)
-    if lo is not None:
-        c = F.when(c.isNull(), c).otherwise(F.greatest(c, F.lit(lo)))
-    if hi is not None:
-        c = F.when(c.isNull(), c).otherwise(F.least(c, F.lit(hi)))
-    return c
-
-
-def distinct_sorted_join(col: str, sep: str = ", ") -> Column:
-    """De-duplicate and sort an array column, then join it into text."""
-    return F.array_join(F.array_sort(F.array_distinct(F.col(col))), sep)
-
-
-__all__ = ["attach", "first_per_key", "keep_top_groups", "sample_n", "top_groups", "cumulative", "lag_diff",
-           "rolling_mean", "days_between", "haversine_km", "seeded_md5_int"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.quantiles import quantile_columns
 from tessera.operators.relational import attach
 from tessera.operators.silhouette import silhouette
+from tessera.operators.tabular import quantile_bins
 from tessera.plans.views import first_review, line_totals, order_dates, order_value
 from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
@@ -177,11 +178,8 @@ def product_pca_scores(spark: SparkSession, root: str) -> DataFrame:
     vals, vecs = correlation_pca(lines, PCA_COLS)
     z = standardize(lines, PCA_COLS)
     pc = [sum(F.lit(float(vecs[j, k])) * F.col(f"{c}_z") for j, c in enumerate(PCA_COLS)) for k in range(2)]
-    q = quantile_columns(lines, "price", {f"q{i}": i / 5 for i in range(1, 5)}).drop("n")
-    z = attach(z, q)
-    qbin = (F.when(F.col("price") <= F.col("q1"), 1).when(F.col("price") <= F.col("q2"), 2)
-            .when(F.col("price") <= F.col("q3"), 3).when(F.col("price") <= F.col("q4"), 4).otherwise(5))
-    return z.select("order_id", "order_item_id", pc[0].alias("pc1"), pc[1].alias("pc2"), qbin.alias("price_quintile"))
+    return quantile_bins(z, "price", 5, "price_quintile").select(
+        "order_id", "order_item_id", pc[0].alias("pc1"), pc[1].alias("pc2"), "price_quintile")
 
 
 # ---------------------------------------------------------------- embedding map
