@@ -23,11 +23,11 @@ from tessera.sources.versioned import VersionedTable
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of one table as a stream (``name``.parquet or a folder of that name's parts)."""
+    """One table as a stream: the file ``name``.parquet, a folder of that name with the table's parts, or several of these."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -188,13 +188,15 @@ def ab_conversion_stream(spark: SparkSession, root: str, out_dir: str | None = N
     from tessera.operators.relational import first_per_key
     from tessera.sources.tables import read_table
     out = out_dir or work_dir(spark, "ab_conversion_stream")
+    # Also without any payment there is a table to read.
+    _write_batch(spark.createDataFrame([], "order_id string, conv int"), f"{out}/conversions", -1)
     pay = stream_table(spark, source or root, "order_payments", files_per_batch).filter(F.col("order_id").isNotNull())
     conv = pay.groupBy("order_id").agg(F.max((F.col("payment_type") == "credit_card").cast("int")).alias("conv"))
     _run(conv.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: _write_batch(df, f"{out}/conversions", bid)), f"{out}/_ck_ab")
     purchases = read_table(spark, root, "purchases").filter(F.col("order_purchase_timestamp").isNotNull())
     p = first_per_key(purchases, ["order_id"], ["order_purchase_timestamp"], ["order_purchase_timestamp"])
-    c = spark.read.parquet(f"{out}/conversions").groupBy("order_id").agg(F.max("conv").alias("conv"))
+    c = spark.read.schema("order_id string, conv int").parquet(f"{out}/conversions").groupBy("order_id").agg(F.max("conv").alias("conv"))
     orders = p.join(c, "order_id", "left").select(
         F.to_date("order_purchase_timestamp").alias("day"), assign_arm("order_id").alias("arm"),
         F.coalesce("conv", F.lit(0)).alias("conv"))

@@ -1,10 +1,11 @@
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 
-from tessera.plans import monitoring
-from tessera.sources.tables import read_table
+from tessera.plans import experiments, monitoring
+from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import jobs
 from tests.oracle import rows_equal
 
@@ -50,3 +51,30 @@ def test_review_dedup_stream_equals_rule(spark, odd):
     from tests.oracle import duck
     want = duck(odd).execute(jobs.REVIEW_STREAM_DEDUP_SQL).df()
     rows_equal(got, want, ["review_id", "order_id"])
+
+
+def _tables(spark, payments):
+    """Purchases on three days and payments made up for the test, each table a folder of part files."""
+    root = tempfile.mkdtemp(prefix="parts-")
+    day = dt.datetime(2021, 3, 1)
+    rows = {"purchases": [{"order_id": f"o{i}", "customer_id": f"c{i}", "order_status": "canceled" if i % 5 == 0 else "delivered",
+                           "order_purchase_timestamp": day + dt.timedelta(days=i % 3)} for i in range(60)],
+            "order_payments": [{"order_id": f"o{i}", "payment_sequential": 1, "payment_type": "credit_card" if i % 4 else "boleto",
+                                "payment_installments": 1, "payment_value": 10.0} for i in range(payments)]}
+    for name, table in rows.items():
+        full = [tuple(row.get(c) for c in SCHEMAS[name].names) for row in table]
+        spark.createDataFrame(full, SCHEMAS[name]).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    root = _tables(spark, 50)
+    want = experiments.sequential_ab_monitor(spark, root).toPandas()
+    assert want[["conv_a", "conv_b"]].iloc[-1].sum() == 37
+    rows_equal(jobs.ab_conversion_stream(spark, root).toPandas(), want, ["day"])
+    rows_equal(jobs.daily_order_kpis_stream(spark, root).toPandas(), jobs.daily_order_kpis_batch(spark, root).toPandas(), ["purchase_date"])
+
+
+def test_conversion_monitor_without_payments(spark):
+    root = _tables(spark, 0)
+    rows_equal(jobs.ab_conversion_stream(spark, root).toPandas(), experiments.sequential_ab_monitor(spark, root).toPandas(), ["day"])
