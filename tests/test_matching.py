@@ -22,6 +22,12 @@ def test_nearest_match_equals_brute_force(spark):
         assert got[k] == best[1]
 
 
+def test_matching_reads_no_slice_anew_for_every_row(spark):
+    df = spark.createDataFrame([("a", 0.1, 1.0, 2.0), ("b", 0.2, 0.0, 3.0)], "order_id string, e double, treated double, y double")
+    plan = nearest_match(df, "order_id", "e", "treated", "y", slices=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, unboundedpreceding$(), currentrow$()" in plan and "currentrow$(), unboundedfollowing$()" not in plan
+
+
 def test_simplex_weights_minimize_error():
     rng = np.random.default_rng(6)
     a = rng.normal(size=(20, 5))
