@@ -18,6 +18,7 @@ from tessera.operators.relational import attach
 from tessera.operators.silhouette import silhouette
 from tessera.operators.tabular import quantile_bins
 from tessera.plans.views import first_review, line_totals, order_dates, order_value
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.sinks import write_outputs
 from tessera.sources.tables import Tables
 
@@ -36,11 +37,16 @@ def standardize(df: DataFrame, cols: list[str], suffix: str = "_z") -> DataFrame
 
 def best_kmeans(df: DataFrame, features: str, k: int = 4, restarts: int = 10, seed: int = SEED,
                 workers: int = 4):
-    """Lowest within-cluster sum of squares over ``restarts`` k-means|| starts (fitted from parallel threads)."""
+    """Lowest within-cluster sum of squares over ``restarts`` k-means|| starts (fitted from parallel threads).
+
+    Each fit keeps its own plain copy of the points. Read from a cached table, they would be decoded in every
+    iteration, and every task would report the figures of the table scan to the driver.
+    """
     from concurrent.futures import ThreadPoolExecutor
+    points = df.select(features)
 
     def fit(r):
-        m = KMeans(k=k, featuresCol=features, seed=seed + r, maxIter=100, tol=1e-6).fit(df)
+        m = KMeans(k=k, featuresCol=features, seed=seed + r, maxIter=100, tol=1e-6).fit(points)
         return m, m.summary.trainingCost
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -59,6 +65,8 @@ def rfm_table(spark: SparkSession, root: str) -> DataFrame:
          .join(order_value(t.order_payments, "value"), "order_id"))
     per = o.groupBy("customer_unique_id").agg(F.max("d").alias("last_d"), F.count(F.lit(1)).alias("frequency"),
                                               F.sum("value").alias("monetary"))
+    ensure_checkpoint_dir(spark)
+    per = per.checkpoint()  # read for the percentile, the scaling and the features
     per = attach(per, last).withColumn("recency", F.datediff(F.date_add("_end", 1), F.col("last_d")).cast("int"))
     cut = quantile_columns(per, "monetary", {"p99": 0.99}).drop("n")
     return attach(per, cut).filter(F.col("monetary") < F.col("p99")).select(
