@@ -114,7 +114,8 @@ def customer_cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
          .join(first_review(t.order_reviews), "order_id", "left"))
     per = o.groupBy("customer_unique_id").agg(F.sum("value").alias("spend"), F.avg("review_score").alias("review"),
                                               F.avg("delivery_days").alias("days")).dropna()
-    per = per.filter((F.col("spend") < 1000) & (F.col("days") > 0) & (F.col("days") < 60))
+    ensure_checkpoint_dir(spark)
+    per = per.filter((F.col("spend") < 1000) & (F.col("days") > 0) & (F.col("days") < 60)).checkpoint()
     z = standardize(per, ["spend", "review", "days"])
     z = VectorAssembler(inputCols=["spend_z", "review_z", "days_z"], outputCol="features").transform(z).cache()
     model, _ = best_kmeans(z, "features")

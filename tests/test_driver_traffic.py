@@ -20,6 +20,7 @@ def root(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(("module", "model", "job"), [
     (segmentation, "best_kmeans", segmentation.rfm_kmeans_segments),
+    (segmentation, "best_kmeans", segmentation.customer_cluster_profiles),
     (causal, "ate_estimators", causal.heavy_item_ate_estimators),
     (causal, "propensity", causal.freight_effect_matching)])
 def test_models_do_not_read_the_stored_tables_again(spark, root, monkeypatch, module, model, job):
