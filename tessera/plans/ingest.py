@@ -55,14 +55,17 @@ FEATURES = ("order_id string, customer_unique_id string, order_status string, pu
 
 def order_features(purchases: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame,
                    reviews: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per distinct order_id: lines (exact repeats once), weight, payments, first review, timing."""
+    """One row per distinct order_id: lines (exact repeats once), weight, payments, first review, timing.
+
+    Its tables are shuffled, not broadcast: kept current batch by batch, each of many merges would send them to the driver.
+    """
     p = (purchases.filter(F.col("order_id").isNotNull()).groupBy("order_id")
          .agg(F.min(F.struct("order_purchase_timestamp", "customer_id", "order_status",
                              "order_delivered_customer_date", "order_estimated_delivery_date")).alias("o"))
          .select("order_id", "o.*"))
     d = order_dates(p)
     lines = (items.filter(F.col("order_id").isNotNull()).distinct()
-             .join(products.select("product_id", "product_weight_g"), "product_id", "left")
+             .join(products.select("product_id", "product_weight_g").hint("merge"), "product_id", "left")
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("items_price"),
                                       F.sum("freight_value").alias("items_freight"),
                                       F.sum("product_weight_g").alias("items_weight_g")))
@@ -70,8 +73,8 @@ def order_features(purchases: DataFrame, items: DataFrame, products: DataFrame,
         F.sum("payment_value").alias("payment_value"))
     cust = customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("customer_unique_id").alias("customer_unique_id"))
-    out = (d.join(cust, "customer_id", "left").join(lines, "order_id", "left").join(pay, "order_id", "left")
-           .join(first_review(reviews), "order_id", "left"))
+    out = (d.join(cust.hint("merge"), "customer_id", "left").join(lines.hint("merge"), "order_id", "left")
+           .join(pay.hint("merge"), "order_id", "left").join(first_review(reviews).hint("merge"), "order_id", "left"))
     return out.select("order_id", "customer_unique_id", "order_status", "purchase_ts", "purchase_month",
                       F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"), "items_price", "items_freight",
                       "items_weight_g", "payment_value", "review_score", "delivery_days", "is_late")

@@ -74,7 +74,7 @@ class VersionedTable:
 
         ``rows`` has each key once and is stored already, as it is read more than once. Applying a batch again changes nothing.
         """
-        latest, keys = self.latest(), rows.select(*key)
+        latest, keys = self.latest(), rows.select(*key).hint("merge")  # a broadcast would pass the keys of every batch through the driver
         old = self.read(latest=latest).join(keys, key, "left_semi").select(self.part.alias("part"))
         parts = [r[0] for r in old.union(rows.select(self.part)).distinct().collect()]
         others = self.read(parts, latest).join(keys, key, "left_anti").select(*self.columns)

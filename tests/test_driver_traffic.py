@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.plans import causal, segmentation
+from tessera.plans.ingest import order_features
 from tessera.sources.tables import SCHEMAS
 
 
@@ -31,3 +32,9 @@ def test_models_do_not_read_the_stored_tables_again(spark, root, monkeypatch, mo
     with pytest.raises(Given) as given:
         job(spark, root)
     assert not [f for f in given.value.args[0].inputFiles() if "purchases" not in f]
+
+
+def test_order_features_broadcast_nothing(spark, root):
+    tables = [spark.read.parquet(f"{root}/{name}.parquet")
+              for name in ("purchases", "order_items", "products", "order_payments", "order_reviews", "customers")]
+    assert "Broadcast" not in order_features(*tables)._jdf.queryExecution().executedPlan().toString()
