@@ -24,6 +24,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from tessera.llm.steps import stored
 from tessera.session import ensure_checkpoint_dir
 
 CELLS, PARTS = 1 << 20, 64
+#: Size of the bit tables that say which sets are wanted.
+BITS = 1 << 26
 #: Sets of one signature that are compared at a time.
 BLOCK = 3000
 FARTHEST = 0.25
@@ -133,11 +136,11 @@ def list_signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def meetings(listed: DataFrame) -> DataFrame:
-    """(signature, a, b): every other set b listed under a signature, with the smallest one, a.
+    """(signature, a, b, crowd): every other set b listed under a signature, with the smallest one, a.
 
-    A sorted stream, so that a signature may have any number of sets.
+    A sorted stream, so that a signature may have any number of sets. Where ``crowd`` is false, b is the only other one.
     """
-    schema = pa.schema([("signature", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
+    schema = pa.schema([("signature", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("crowd", pa.bool_())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sign, first, last = None, 0, 0  # the signature that the last batch ended in, its smallest and latest set
@@ -151,33 +154,46 @@ def meetings(listed: DataFrame) -> DataFrame:
             again = np.append(not new[0] and b[0] == last, (b[1:] == b[:-1]) & ~new[1:])
             keep = (a != b) & ~again
             sign, first, last = s[-1], a[-1], b[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(s[keep]), pa.array(a[keep]), pa.array(b[keep])], schema=schema)
+            edge = (s == s[0]) | (s == s[-1])  # may go on in the batches before and after
+            s, a, b, edge = s[keep], a[keep], b[keep], edge[keep]
+            next_to = s[1:] == s[:-1]
+            crowd = edge | np.append(next_to, False)[:len(s)] | np.append(False, next_to)[:len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array(s), pa.array(a), pa.array(b), pa.array(crowd)], schema=schema)
 
     return (listed.repartition("signature").sortWithinPartitions("signature", "set_id")
-            .mapInArrow(scan, "signature long, a long, b long"))
+            .mapInArrow(scan, "signature long, a long, b long, crowd boolean"))
 
 
-def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, n, profile, shingles) of the wanted sets and, by chance, of a few others.
-
-    A profile says for each of 2,048 parts of the hash space whether it holds an
-    odd number of the shingles; two profiles never differ in more bits than the
-    sets in shingles.
-
-    The wanted ids travel as a bit table of fixed size; where it fills up, more
-    sets than needed are sent, never fewer.
-    """
-    bits = 1 << 26
-
+def mark_sets(wanted: DataFrame) -> Broadcast:
+    """The wanted set ids as a bit table of fixed size; where it fills up, ``is_marked`` lets more sets pass, never fewer."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(bits // 8, np.uint8)
+        table = np.zeros(BITS // 8, np.uint8)
         for batch in batches:
-            slot = batch["set_id"].to_numpy() & (bits - 1)
+            slot = batch["set_id"].to_numpy() & (BITS - 1)
             np.bitwise_or.at(table, slot >> 3, (128 >> (slot & 7)).astype(np.uint8))
         yield pd.DataFrame({"part": range(PARTS), "data": [p.tobytes() for p in np.split(table, PARTS)]})
 
     marked = merge_parts(wanted.coalesce(8).mapInPandas(mark, "part int, data binary"), np.bitwise_or, "u1")
-    held = docs.sparkSession.sparkContext.broadcast(marked if len(marked) else np.zeros(bits // 8, np.uint8))
+    return wanted.sparkSession.sparkContext.broadcast(marked if len(marked) else np.zeros(BITS // 8, np.uint8))
+
+
+def is_marked(table: np.ndarray, ids: np.ndarray | int) -> np.ndarray | int:
+    slot = ids & (BITS - 1)
+    return table[slot >> 3] >> (7 - (slot & 7)) & 1
+
+
+def both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
+
+
+def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, n, profile, shingles) of the wanted sets and, by chance, of a few others.
+
+    A profile says for each of 2,048 parts of the hash space whether it holds an
+    odd number of the shingles; two profiles never differ in more bits than the
+    sets in shingles. A set that several tasks meet is returned by each of them.
+    """
+    held = mark_sets(wanted)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -185,8 +201,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             ids, data, profiles = [], [], []
             for found in shingle_sets(batch.column("text")):
                 name = set_id(found)
-                slot = name & (bits - 1)
-                if held.value[slot >> 3] >> (7 - (slot & 7)) & 1 and name not in seen:
+                if is_marked(held.value, name) and name not in seen:
                     seen.add(name)
                     ids.append(name)
                     data.append(found.tobytes())
@@ -198,7 +213,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             if len(seen) > 100_000:
                 seen.clear()
 
-    return docs.select("text").mapInArrow(scan, "set_id long, n long, profile binary, shingles binary").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(scan, "set_id long, n long, profile binary, shingles binary")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -214,10 +229,15 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(1 - same / np.maximum(total, 1)),
                                               pa.array(100 * same >= 75 * total)], ["a", "b", "distance", "linked"])
 
-    # Only the sets of these pairs are worth shuffling.
-    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")).join(pairs.select("a"), "a", "left_semi")
-    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
-    return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(
+    held = mark_sets(both_ends(pairs))
+
+    @F.pandas_udf("boolean")
+    def wanted(ids: pd.Series) -> pd.Series:
+        return pd.Series(is_marked(held.value, ids.to_numpy()) == 1)
+
+    # Whole sets are the bulk of the data. Only those of these pairs move, and the shuffle that drops repeated ones serves both joins.
+    once = sets.select("set_id", "shingles").filter(wanted("set_id")).dropDuplicates(["set_id"])
+    return pairs.join(once.toDF("b", "y"), "b").join(once.toDF("a", "x"), "a").select("a", "b", "x", "y").mapInArrow(
         measure, "a long, b long, distance double, linked boolean")
 
 
@@ -237,9 +257,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return found.drop("set_id").withColumn("component_id", F.col("doc_id"))
     met = stored(meetings(list_signatures(docs, counts)))
     pairs = stored(met.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
-    sets = stored(shingles_of(docs, wanted))
-    facts = sets.select("set_id", "n", "profile")
+    sets = stored(shingles_of(docs, both_ends(pairs)))
+    facts = stored(sets.select("set_id", "n", "profile").dropDuplicates(["set_id"]))
     likely = (pairs.join(facts.toDF("b", "b_n", "b_profile"), "b").join(facts.toDF("a", "a_n", "a_profile"), "a")
               .mapInPandas(_bounds, "a long, b long, least double, likely boolean"))
     likely = stored(likely)
@@ -252,11 +271,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowds = stored(_crowds_with_strays(met, measured, names))
     # The closest candidate of each stray joins most of them to their group. Signatures where strays
     # have further candidates are then searched in full.
-    tried = stored(_candidates(crowds, names, sets, closest=True))
+    tried = stored(_candidates(crowds, names, facts, closest=True))
     links = stored(links.unionByName(_linked(tried, sets)))
     names = connected_components(links)
     left = crowds.join(tried.filter("further").select("signature").distinct(), "signature")
-    links = stored(links.unionByName(_linked(_candidates(left, names, sets, closest=False), sets)))
+    links = stored(links.unionByName(_linked(_candidates(left, names, facts, closest=False), sets)))
     names = connected_components(links)
     named = (found.join(names, found["set_id"] == names["node"], "left")
              .withColumn("name", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))).drop("node", "component"))
@@ -277,11 +296,14 @@ def _crowds_with_strays(met: DataFrame, measured: DataFrame, names: DataFrame) -
     """The meetings under signatures where links can still be missing, with the bounds of each pair's distance.
 
     Two linked sets of different groups meet under a signature where at least
-    one of them is in another group than the smallest set.
+    one of them is in another group than the smallest set. Near copies meet under
+    many signatures; of those that list the same sets, one is kept.
     """
     strays = _with_groups(measured.select("a", "b", "least", "most"), names)
-    crowds = (met.join(strays.select("a", "b", "least", "most", "stray"), ["a", "b"]))
-    wanted = crowds.groupBy("signature").agg(F.count("*").alias("count"), F.max("stray").alias("any")).filter("any and count > 1")
+    crowds = met.filter("crowd").drop("crowd").join(strays.select("a", "b", "least", "most", "stray"), ["a", "b"])
+    members = [F.bit_xor(F.xxhash64("b", F.lit(i))).alias(f"members{i}") for i in (0, 1)]
+    wanted = (crowds.groupBy("signature").agg(F.min("a").alias("a"), F.count("*").alias("count"), F.max("stray").alias("any"), *members)
+              .filter("any and count > 1").groupBy("a", "count", "members0", "members1").agg(F.min("signature").alias("signature")))
     return crowds.drop("stray").join(wanted.select("signature", F.ceil(F.col("count") / BLOCK).alias("blocks")), "signature")
 
 
@@ -289,7 +311,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return distances(stored(pairs.select("a", "b").distinct()), sets).filter("linked").select("a", "b")
 
 
-def _candidates(crowds: DataFrame, names: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+def _candidates(crowds: DataFrame, names: DataFrame, facts: DataFrame, closest: bool) -> DataFrame:
     """(signature, a, b, further): sets that met under a signature, are in different groups so far and may be linked.
 
     The sets of a signature are dealt to blocks, and every two blocks are
@@ -299,7 +321,7 @@ def _candidates(crowds: DataFrame, names: DataFrame, sets: DataFrame, closest: b
     pairs = _with_groups(crowds.select("a", "b").distinct(), names)
     rows = crowds.join(pairs, ["a", "b"])
     wanted = rows.groupBy("signature").agg(F.max("stray").alias("any")).filter("any").select("signature")
-    rows = (rows.join(wanted, "signature").join(sets.select(F.col("set_id").alias("b"), "n", "profile"), "b")
+    rows = (rows.join(wanted, "signature").join(facts.withColumnRenamed("set_id", "b"), "b")
             .withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tessera.llm import (chat, credentials, fingerprints, jobs, language, mixing, neighbours, packing, quality, similarity,
@@ -50,6 +51,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == expected
 
 
+def test_signatures_with_the_same_sets_are_searched_once(spark):
+    listed = spark.createDataFrame([(s, b) for s in range(60) for b in range(2 + s % 3)], "signature long, set_id long")
+    met = similarity.meetings(listed)
+    alone = met.groupBy("signature").agg(F.count("*").alias("n"), F.min("crowd").alias("crowd")).filter("n > 1 and not crowd")
+    assert met.count() == 120 and alone.isEmpty()
+    measured = spark.createDataFrame([(0, 1, 0.1, 0.1, True), (0, 2, 0.3, 0.3, False), (0, 3, 0.3, 0.3, False)],
+                                     "a long, b long, least double, most double, linked boolean")
+    names = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
+    crowds = similarity._crowds_with_strays(met, measured, names)
+    assert sorted((r["signature"], r["b"]) for r in crowds.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
+
+
+
 def test_packing_keeps_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs.dropDuplicates(["doc_id"]), jobs.tokenizer_file("byte_bpe_50k.tiktoken"), 64, 50).toPandas()
